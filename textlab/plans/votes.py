@@ -28,8 +28,8 @@ def vote_event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "tables", "vote_event_validation")
     checked = validated(spark, data_dir).select(
         "vote_id", "article_id", "voter_key", "channel", "voted_at", "received_at", "status",
-        (F.col("status") == "valid").alias("is_valid"))
-    checked.write.partitionBy("is_valid").parquet(path)
+        F.when(F.col("status") == "valid", "valid").otherwise("quarantined").alias("outcome"))
+    checked.write.partitionBy("outcome").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("vote_id", "article_id", "voted_at", "status")
 
