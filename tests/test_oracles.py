@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 from textlab.plans.oracles import ORACLES
 
-PLAN_MODULES = ["posts", "titles", "features", "evaluation", "votes", "exports"]
+PLAN_MODULES = ["posts", "titles", "features", "evaluation", "votes", "exports", "similarity"]
 
 
 def job(name: str):

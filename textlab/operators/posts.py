@@ -48,11 +48,18 @@ def above_mean_label(df: DataFrame, col: str = "votes", out: str = "label",
               .withColumn(out, (F.col(col) > F.col(mean_out)).cast("int")))
 
 
-def label_petitions(posts_dedup: DataFrame, low: int = BAND_LOW, high: int = BAND_HIGH,
-                    threshold: int = ANSWER_THRESHOLD) -> DataFrame:
-    """Normal-band petitions with the answer flag, the band mean and the above-mean label."""
-    flagged = threshold_flag(posts_dedup, "votes", threshold, "answer")
-    kept = band_filter(flagged, "votes", low, high)
+def label_petitions(posts: DataFrame, low: int = BAND_LOW, high: int = BAND_HIGH,
+                    threshold: int = ANSWER_THRESHOLD, deduplicated: bool = False) -> DataFrame:
+    """Normal-band petitions with the answer flag, the band mean and the above-mean label.
+
+    Copies of a petition carry the same votes, so the band filter runs before the
+    deduplication: it reaches the Parquet scan and most rows are skipped before any
+    shuffle. Pass ``deduplicated=True`` when ``posts`` has one row per petition already.
+    """
+    kept = band_filter(posts, "votes", low, high)
+    if not deduplicated:
+        kept = deduplicate_posts(kept)
+    kept = threshold_flag(kept, "votes", threshold, "answer")
     labelled = above_mean_label(kept, "votes", "label", "mean_votes")
     return labelled.select("article_id", "start", "category", "title", "votes", "answered",
                            "answer", "mean_votes", "label")

@@ -22,7 +22,8 @@ def dedup_events(votes: DataFrame) -> DataFrame:
     return votes.dropDuplicates(["vote_id"])
 
 
-def validate_events(events: DataFrame, petitions: DataFrame, voting_days: int = VOTING_DAYS) -> DataFrame:
+def validate_events(events: DataFrame, petitions: DataFrame, voting_days: int = VOTING_DAYS,
+                    raw_events: DataFrame | None = None) -> DataFrame:
     """Give every event its status (first failing rule) and its petition's start date.
 
     Rules in order: ``unknown_petition`` (no petition), ``before_start`` / ``after_end``
@@ -30,9 +31,11 @@ def validate_events(events: DataFrame, petitions: DataFrame, voting_days: int =
     voter), ``repeat_voter`` (the voter already has an earlier event on the petition
     that passed the earlier rules; earlier means smaller ``voted_at``, then ``vote_id``),
     else ``valid``. Returns the event columns plus ``start`` and ``status``.
+
+    ``raw_events`` may be the log before deduplication: the first vote of a voter is a
+    minimum, which copies do not change, so that branch skips the deduplication shuffle.
     """
     starts = petitions.select("article_id", F.col("start"))
-    j = events.join(starts, "article_id", "left")
     t = F.unix_micros("voted_at")
     open_at = utc_midnight_micros(F.col("start"))
     close_at = open_at + F.lit(voting_days * MICROS_PER_DAY)
@@ -40,10 +43,11 @@ def validate_events(events: DataFrame, petitions: DataFrame, voting_days: int =
             .when(t < open_at, "before_start")
             .when(t >= close_at, "after_end")
             .when(F.col("voter_key").isNull(), "no_voter"))
-    j = j.withColumn("_pre", pre)
+    j = events.join(starts, "article_id", "left").withColumn("_pre", pre)
+    source = j if raw_events is None else raw_events.join(starts, "article_id", "left").withColumn("_pre", pre)
     # The first eligible event of each (petition, voter): a combining min, not a window,
     # so a voter or petition with very many events costs no more than any other.
-    firsts = (j.filter(F.col("_pre").isNull())
+    firsts = (source.filter(F.col("_pre").isNull())
                .groupBy("article_id", "voter_key")
                .agg(F.min(F.struct("voted_at", "vote_id")).alias("_first"))
                .select(F.col("_first.vote_id").alias("vote_id"), F.lit(True).alias("_is_first")))

@@ -15,7 +15,7 @@ def posts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labeled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.label_petitions(posts_dedup(spark, data_dir))
+    return P.label_petitions(tables.petition_posts(spark, data_dir))
 
 
 def stop_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each ``sql/<job>.sql`` file is DuckDB SQL over views named after the tables
 (``petition_posts``, ``petition_votes``, ``petition_exports``, ``stop_terms``). A file whose
-first line is ``-- include: <name>`` starts with the shared common-table expressions of
-``sql/<name>.sql``.
+first line is ``-- include: <name> [<name> ...]`` starts with the shared common-table
+expressions of those ``sql/<name>.sql`` files, in order.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ def _expand(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     lines = text.splitlines()
     if lines and lines[0].startswith("-- include:"):
-        shared = lines[0].split(":", 1)[1].strip()
-        prefix = "\n".join(l for l in (SQL_DIR / f"{shared}.sql").read_text().splitlines()
-                           if not l.startswith("--"))
+        shared = lines[0].split(":", 1)[1].split()
+        prefix = ",\n".join("\n".join(l for l in (SQL_DIR / f"{part}.sql").read_text().splitlines()
+                                      if not l.startswith("--")) for part in shared)
         body = "\n".join(lines[1:]).strip()
         if body.startswith(","):
             # The job adds its own common-table expressions after the shared ones.

@@ -16,7 +16,8 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.validate_events(events(spark, data_dir), common.posts_dedup(spark, data_dir))
+    return V.validate_events(events(spark, data_dir), common.posts_dedup(spark, data_dir),
+                             raw_events=tables.petition_votes(spark, data_dir))
 
 
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
