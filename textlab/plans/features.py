@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textlab.operators import features as FE
 from textlab.operators import splits as S
 from textlab.plans import common
+from textlab.session import write_table
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,12 @@ def cleaned_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.cleaned_titles(spark, data_dir).join(rows.select("article_id", "split", "label"), "article_id")
 
 
+def prepared_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`cleaned_split` written once as a table, so the vocabulary, the counts and the
+    document total of one job all read the same small table instead of recomputing it."""
+    return write_table(cleaned_split(spark, data_dir), "cleaned_split")
+
+
 def analyzer_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-extractor words of each cleaned title."""
     return FE.analyzer_tokens(common.cleaned_titles(spark, data_dir))
@@ -65,61 +72,68 @@ def title_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.ngrams(common.cleaned_titles(spark, data_dir))
 
 
-def _vocab_for(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
-    docs = cleaned_split(spark, data_dir).filter(F.col("split") == part)
-    return FE.fit_vocabulary(FE.ngrams(docs))
+def vocabulary_of(docs: DataFrame, part: str = "train") -> DataFrame:
+    return FE.fit_vocabulary(FE.ngrams(docs.filter(F.col("split") == part)))
 
 
-def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vocabulary fitted on training titles only."""
-    return _vocab_for(spark, data_dir, "train")
+def n_docs(docs: DataFrame, part: str = "train"):
+    return docs.filter(F.col("split") == part).select(F.count(F.lit(1))).scalar()
+
+
+def counts_of(docs: DataFrame, vocab: DataFrame) -> DataFrame:
+    counts = FE.count_terms(FE.ngrams(docs), vocab)
+    return (counts.join(docs.select("article_id", "split"), "article_id")
+                  .select("article_id", "split", F.col("term_index").cast("int"), F.col("count").cast("long")))
 
 
-def _n_train(spark: SparkSession, data_dir: str):
-    return training_rows(spark, data_dir).select(F.count(F.lit(1))).scalar()
+def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary fitted on training titles only."""
+    return vocabulary_of(prepared_docs(spark, data_dir), "train")
 
 
 def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsmoothed IDF of each vocabulary term over the training documents."""
-    return FE.fit_idf(ngram_vocabulary(spark, data_dir), _n_train(spark, data_dir), smooth=False)
+    docs = prepared_docs(spark, data_dir)
+    return FE.fit_idf(vocabulary_of(docs), n_docs(docs), smooth=False)
 
 
 def term_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary term counts for every split petition (zero counts omitted)."""
-    docs = cleaned_split(spark, data_dir)
-    counts = FE.count_terms(FE.ngrams(docs), ngram_vocabulary(spark, data_dir))
-    return (counts.join(docs.select("article_id", "split"), "article_id")
-                  .select("article_id", "split", F.col("term_index").cast("int"), F.col("count").cast("long")))
+    docs = prepared_docs(spark, data_dir)
+    return counts_of(docs, vocabulary_of(docs))
 
 
 def training_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total count of each vocabulary term over the training documents."""
-    vocab = ngram_vocabulary(spark, data_dir)
-    totals = (term_count_vectors(spark, data_dir).filter(F.col("split") == "train")
+    docs = prepared_docs(spark, data_dir)
+    vocab = vocabulary_of(docs)
+    totals = (counts_of(docs, vocab).filter(F.col("split") == "train")
               .groupBy("term_index").agg(F.sum("count").alias("total")))
     return (vocab.join(totals, "term_index", "left")
                  .select("term_index", "term", F.coalesce("total", F.lit(0)).cast("long").alias("total")))
 
 
-def _weights(spark: SparkSession, data_dir: str, smooth: bool, sublinear: bool, norm: str) -> DataFrame:
-    counts = term_count_vectors(spark, data_dir)
-    idf = FE.fit_idf(ngram_vocabulary(spark, data_dir), _n_train(spark, data_dir), smooth=smooth)
-    w = FE.tfidf(counts, idf, norm=norm, sublinear_tf=sublinear)
+def weights_of(docs: DataFrame, smooth: bool = False, sublinear: bool = False, norm: str = "l2") -> DataFrame:
+    """TF-IDF weights of every split document with the training vocabulary and IDF."""
+    vocab = vocabulary_of(docs)
+    idf = FE.fit_idf(vocab, n_docs(docs), smooth=smooth)
+    w = FE.tfidf(counts_of(docs, vocab), idf, norm=norm, sublinear_tf=sublinear)
     return w.select("article_id", "split", "term_index", "weight").filter(F.col("weight") != 0)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-normalised TF-IDF weights with the training vocabulary and IDF."""
-    return _weights(spark, data_dir, smooth=False, sublinear=False, norm="l2")
+    return weights_of(prepared_docs(spark, data_dir))
 
 
 def tfidf_variant_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed IDF, sublinear TF and L1 normalisation together."""
-    return _weights(spark, data_dir, smooth=True, sublinear=True, norm="l1")
+    return weights_of(prepared_docs(spark, data_dir), smooth=True, sublinear=True, norm="l1")
 
 
 def test_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms of the training vocabulary and of one refitted on test titles, with both indexes."""
-    train = _vocab_for(spark, data_dir, "train").select("term", F.col("term_index").alias("train_index"))
-    test = _vocab_for(spark, data_dir, "test").select("term", F.col("term_index").alias("test_index"))
+    docs = prepared_docs(spark, data_dir)
+    train = vocabulary_of(docs, "train").select("term", F.col("term_index").alias("train_index"))
+    test = vocabulary_of(docs, "test").select("term", F.col("term_index").alias("test_index"))
     return train.join(test, "term", "full_outer").select("term", "train_index", "test_index")

@@ -20,7 +20,7 @@ from textlab.operators import tokens as T
 from textlab.operators.splits import kfold_assign
 from textlab.plans import common
 from textlab.plans.exports import ingest
-from textlab.plans.features import cleaned_split
+from textlab.plans.features import prepared_docs
 from textlab.session import shared_dir, write_table
 from textlab.sources import tables
 
@@ -35,7 +35,7 @@ def fit_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
     Both are written as tables; the vectors table is what every forest fit reads.
     """
-    docs = cleaned_split(spark, data_dir)
+    docs = prepared_docs(spark, data_dir)
     train = docs.filter(F.col("split") == "train")
     vocab = FE.fit_vocabulary(FE.ngrams(train))
     n_train = train.select(F.count(F.lit(1))).scalar()

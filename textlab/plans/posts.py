@@ -30,7 +30,6 @@ def petition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row report of the dump through the vote band: copies, nulls, drops and kept rows."""
     raw = tables.petition_posts(spark, data_dir)
     rows_in = raw.select(F.count(F.lit(1))).scalar()
-    distinct_rows = raw.distinct().select(F.count(F.lit(1))).scalar()
     votes = F.col("votes")
     counts = common.posts_dedup(spark, data_dir).agg(
         F.count(F.lit(1)).alias("petitions"),
@@ -38,8 +37,10 @@ def petition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(votes <= P.BAND_LOW, True)).alias("dropped_low"),
         F.count(F.when(votes > P.BAND_HIGH, True)).alias("dropped_high"),
         F.count(F.when((votes > P.BAND_LOW) & (votes <= P.BAND_HIGH), True)).alias("kept"))
+    # Rows sharing an article_id are identical copies, so the distinct rows are exactly
+    # the deduplicated petitions; no shuffle of whole rows is needed to count them.
     return counts.select(rows_in.cast("long").alias("rows_in"),
-                         (rows_in - distinct_rows).cast("long").alias("duplicate_rows"),
+                         (rows_in - F.col("petitions")).cast("long").alias("duplicate_rows"),
                          *[F.col(c).cast("long") for c in
                            ["petitions", "votes_null", "dropped_low", "dropped_high", "kept"]])
 

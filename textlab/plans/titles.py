@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlab.operators import posts as P
 from textlab.operators import tokens as T
 from textlab.operators import collocations as C
+from textlab.operators.ranking import top_k_per_group
 from textlab.plans import common
 
 
@@ -87,10 +88,9 @@ def category_top_words(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     docs = common.labeled(spark, data_dir).select("article_id", P.category_key().alias("category"))
     counts = (common.cloud_tokens(spark, data_dir).join(docs, "article_id")
               .groupBy("category", "token").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("category").orderBy(F.desc("n"), F.asc("token"))
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
-                  .filter(F.col("rank") <= top)
-                  .select("category", "rank", "token", "n"))
+    ranked = top_k_per_group(counts, ["category"], [F.desc("n"), F.asc("token")], top,
+                             salt_col=F.xxhash64("token"))
+    return ranked.select("category", "rank", "token", "n")
 
 
 def monthly_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
