@@ -8,6 +8,7 @@ scoring job.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ from textlab.session import shared_dir, write_table
 from textlab.sources import tables
 
 
-def model_dir(spark: SparkSession, data_dir: str) -> str:
+def model_home(spark: SparkSession, data_dir: str) -> str:
+    """Folder of all fitted popularity models for this input and these settings."""
     key = f"{data_dir.rstrip('/')}|{M.NUM_TREES}|{M.MAX_DEPTH}|{M.SEED}|{FE.MIN_DF}|{FE.MAX_FEATURES}"
     return f"{shared_dir(spark)}/textlab/models/popularity-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
@@ -47,26 +49,35 @@ def fit_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def train_and_persist(spark: SparkSession, data_dir: str):
-    """Fit features and the forest on the training rows; persist both."""
+    """Fit features and the forest on the training rows; persist both in a new version folder.
+
+    Versions are never overwritten: each fit gets its own folder and one appended row in
+    the model registry, whose newest row names the current model.
+    """
     vocab_idf, vectors = fit_features(spark, data_dir)
     model = M.forest_fit(vectors.filter(F.col("split") == "train"))
-    path = model_dir(spark, data_dir)
-    model.write().overwrite().save(f"{path}/forest")
-    vocab_idf.write.mode("overwrite").parquet(f"{path}/vocabulary")
-    return model, spark.read.parquet(f"{path}/vocabulary"), vectors
+    home = model_home(spark, data_dir)
+    version = f"{home}/v-{uuid.uuid4().hex}"
+    model.write().save(f"{version}/forest")
+    vocab_idf.write.parquet(f"{version}/vocabulary")
+    (spark.range(1).select(F.lit(version).alias("path"), F.current_timestamp().alias("saved_at"))
+          .write.mode("append").parquet(f"{home}/registry"))
+    return model, spark.read.parquet(f"{version}/vocabulary"), vectors
 
 
 def load_persisted(spark: SparkSession, data_dir: str):
-    """The persisted forest and vocabulary for this input, fitting them when absent."""
-    path = model_dir(spark, data_dir)
+    """The newest persisted forest and vocabulary for this input, fitting them when absent."""
+    home = model_home(spark, data_dir)
     try:
-        model = RandomForestClassificationModel.load(f"{path}/forest")
-        vocab = spark.read.parquet(f"{path}/vocabulary")
-        vocab.schema  # resolves the folder now, so a missing table is caught here
-        return model, vocab
+        newest = (spark.read.parquet(f"{home}/registry")
+                  .orderBy(F.desc("saved_at"), F.desc("path")).select("path").first())
     except Exception:
+        newest = None
+    if newest is None:
         model, vocab, _ = train_and_persist(spark, data_dir)
         return model, vocab
+    return (RandomForestClassificationModel.load(f"{newest.path}/forest"),
+            spark.read.parquet(f"{newest.path}/vocabulary"))
 
 
 def popularity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

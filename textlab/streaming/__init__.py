@@ -4,6 +4,7 @@ Every job takes a streaming source folder, an output folder and a checkpoint fol
 both of which must be on storage every executor can reach. Progress and state live in
 the checkpoint, so a stopped job restarts where it left off, and every sink is
 exactly-once: file sinks through the checkpointed commit log, ``foreachBatch`` sinks by
-writing each micro-batch to a folder named after its batch id (a retried batch
-overwrites its own folder).
+writing each micro-batch attempt to a new folder under its batch id and reading the
+store in a way that a repeated attempt cannot change (a minimum, or one row per key).
+Nothing is ever deleted or overwritten.
 """

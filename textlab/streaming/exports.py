@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,16 +30,17 @@ def read_export_stream(spark: SparkSession, source: str, max_files_per_trigger:
 
 def ingest_exports(spark: SparkSession, source: str, store: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> None:
-    """Parse arriving export files into ``store/records`` and ``store/quarantine``.
+    """Parse arriving export files into a store of checked records.
 
-    Each micro-batch writes to folders named after its batch id, so a retried batch
-    overwrites only itself and a restart resumes from the checkpointed progress.
+    Each micro-batch attempt writes a new folder under its batch id; readers keep one
+    row per ``(export_id, record_no)``, so a retried batch adds nothing, and a restart
+    resumes from the checkpointed progress.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         checked = CE.checked_records(CE.raw_records(batch))
         outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-        checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome") \
-            .parquet(f"{store}/batches/batch={batch_id}")
+        checked.withColumn("outcome", outcome).write.partitionBy("outcome") \
+            .parquet(f"{store}/batches/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     q = (read_export_stream(spark, source, max_files_per_trigger)
          .writeStream.foreachBatch(write_batch)
@@ -48,7 +51,8 @@ def ingest_exports(spark: SparkSession, source: str, store: str, checkpoint: str
 
 
 def stored_checked(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/batches")
+    """Every checked record once, whichever batch attempts wrote it."""
+    return spark.read.parquet(f"{store}/batches").drop("batch", "attempt").dropDuplicates(["export_id", "record_no"])
 
 
 def stored_valid(spark: SparkSession, store: str) -> DataFrame:
@@ -63,10 +67,12 @@ def stored_quarantine(spark: SparkSession, store: str) -> DataFrame:
 def merged_petitions(spark: SparkSession, store: str, posts: DataFrame, output: str) -> DataFrame:
     """Rebuild the merged petition table from the dump and every stored valid record.
 
-    Winners are chosen by ``(exported_at, export_id, record_no)``, never by arrival.
+    Winners are chosen by ``(exported_at, export_id, record_no)``, never by arrival. Each
+    rebuild is a new folder below ``output``.
     """
-    SN.upsert(posts, stored_valid(spark, store)).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    path = f"{output}/v-{uuid.uuid4().hex}"
+    SN.upsert(posts, stored_valid(spark, store)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def live_title_words(spark: SparkSession, store: str, stop_terms: DataFrame) -> DataFrame:

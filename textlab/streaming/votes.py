@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,16 +85,16 @@ def tally_valid_votes(spark: SparkSession, source: str, petitions: DataFrame, st
     """Valid votes per petition, maintained from the vote stream.
 
     A voter's valid vote on a petition is their earliest eligible event there. Each
-    micro-batch stores, per (petition, voter), the earliest eligible event it saw; a
-    minimum does not care about arrival order, repeats or replays, so late events still
-    count and a retried batch (which overwrites its own folder) changes nothing. The
+    micro-batch stores, per (petition, voter), the earliest eligible event it saw, in a
+    new folder per batch attempt; a minimum does not care about arrival order, repeats
+    or replays, so late events still count and a retried batch changes nothing. The
     tally is the per-petition summary of those minima.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         firsts = (_eligible(batch, petitions, voting_days)
                   .groupBy("article_id", "voter_key")
                   .agg(F.min(F.struct("voted_at", "vote_id")).alias("first")))
-        firsts.write.mode("overwrite").parquet(f"{store}/firsts/batch={batch_id}")
+        firsts.write.parquet(f"{store}/firsts/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     q = (read_vote_stream(spark, source, max_files_per_trigger)
          .writeStream.foreachBatch(write_batch)
