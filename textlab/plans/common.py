@@ -45,3 +45,13 @@ def cloud_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def english_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return (stop_terms(spark, data_dir).filter(F.col("list_name") == "english")
             .select(F.lower("term").alias("stop")).distinct())
+
+
+def rounded(df: DataFrame, digits: int = 6) -> DataFrame:
+    """The report form of a result: double columns rounded to ``digits`` decimals.
+
+    Results computed in different orders agree to far more than six decimals, so the
+    rounded values are stable across partitionings and engines.
+    """
+    return df.select(*[F.round(F.col(c), digits).alias(c) if t == "double" else F.col(c)
+                       for c, t in df.dtypes])

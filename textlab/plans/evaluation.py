@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlab.operators import evaluation as E
+from textlab.plans import common
 from textlab.plans.features import ordered_train_test_split
 
 
@@ -25,7 +26,7 @@ def _stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the stand-in fold accuracies, as a percentage rounded to two decimals."""
     train = _stand_in(spark, data_dir).filter(F.col("split") == "train")
-    return E.cv_mean_score(E.fold_accuracies(train))
+    return common.rounded(E.cv_mean_score(E.fold_accuracies(train)))
 
 
 def prediction_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +47,4 @@ def prediction_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct, total, accuracy and majority-class rate of the stand-in on the test rows."""
     test = _stand_in(spark, data_dir).filter(F.col("split") == "test")
-    return E.accuracy(test)
+    return common.rounded(E.accuracy(test))

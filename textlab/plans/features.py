@@ -94,7 +94,7 @@ def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsmoothed IDF of each vocabulary term over the training documents."""
     docs = prepared_docs(spark, data_dir)
-    return FE.fit_idf(vocabulary_of(docs), n_docs(docs), smooth=False)
+    return common.rounded(FE.fit_idf(vocabulary_of(docs), n_docs(docs), smooth=False))
 
 
 def term_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +123,12 @@ def weights_of(docs: DataFrame, smooth: bool = False, sublinear: bool = False, n
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-normalised TF-IDF weights with the training vocabulary and IDF."""
-    return weights_of(prepared_docs(spark, data_dir))
+    return common.rounded(weights_of(prepared_docs(spark, data_dir)))
 
 
 def tfidf_variant_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed IDF, sublinear TF and L1 normalisation together."""
-    return weights_of(prepared_docs(spark, data_dir), smooth=True, sublinear=True, norm="l1")
+    return common.rounded(weights_of(prepared_docs(spark, data_dir), smooth=True, sublinear=True, norm="l1"))
 
 
 def test_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:

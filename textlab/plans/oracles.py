@@ -3,7 +3,8 @@
 Each ``sql/<job>.sql`` file is DuckDB SQL over views named after the tables
 (``petition_posts``, ``petition_votes``, ``petition_exports``, ``stop_terms``). A file whose
 first line is ``-- include: <name> [<name> ...]`` starts with the shared common-table
-expressions of those ``sql/<name>.sql`` files, in order.
+expressions of those ``sql/<name>.sql`` files, in order. A ``-- round: <column> ...`` line rounds those double
+columns to six decimals, as the jobs report them.
 """
 
 from __future__ import annotations
@@ -16,17 +17,28 @@ SQL_DIR = Path(__file__).with_name("sql")
 def _expand(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     lines = text.splitlines()
+    rounded = [line for line in lines if line.startswith("-- round:")]
+    lines = [line for line in lines if not line.startswith("-- round:")]
+    sql = _with_includes(lines)
+    if rounded:
+        cols = rounded[0].split(":", 1)[1].split()
+        replace = ", ".join(f"round({c}, 6) AS {c}" for c in cols)
+        sql = f"SELECT * REPLACE ({replace}) FROM (\n{sql}\n)"
+    return sql
+
+
+def _with_includes(lines: list[str]) -> str:
     if lines and lines[0].startswith("-- include:"):
         shared = lines[0].split(":", 1)[1].split()
-        prefix = ",\n".join("\n".join(l for l in (SQL_DIR / f"{part}.sql").read_text().splitlines()
-                                      if not l.startswith("--")) for part in shared)
+        prefix = ",\n".join("\n".join(line for line in (SQL_DIR / f"{part}.sql").read_text().splitlines()
+                                      if not line.startswith("--")) for part in shared)
         body = "\n".join(lines[1:]).strip()
         if body.startswith(","):
             # The job adds its own common-table expressions after the shared ones.
             head, _, tail = body.partition("\nSELECT")
             return f"WITH {prefix}\n{head}\nSELECT{tail}"
         return f"WITH {prefix}\n{body}"
-    return text
+    return "\n".join(lines)
 
 
 def load() -> dict[str, str]:

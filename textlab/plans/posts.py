@@ -23,7 +23,7 @@ def posts_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeled_petitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal-band petitions (100 < votes <= 200,000) labelled 1 above the band mean."""
-    return write_table(common.labeled(spark, data_dir), "labeled_petitions")
+    return common.rounded(write_table(common.labeled(spark, data_dir), "labeled_petitions"))
 
 
 def petition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,16 +77,16 @@ def vote_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     skeleton = spark.range(1).select(F.explode(F.array(*[
         F.struct(F.lit(s).alias("stage"), F.lit(c).alias("column_name"))
         for s in ("all", "kept") for c in cols])).alias("sc")).select("sc.*")
-    return (skeleton.join(stats, ["stage", "column_name"], "left")
+    return common.rounded((skeleton.join(stats, ["stage", "column_name"], "left")
                     .select("stage", "column_name",
                             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
                             "mean", "stddev",
-                            *[F.col(c).cast("long").alias(c) for c in ["min", "q1", "median", "q3", "max"]]))
+                            *[F.col(c).cast("long").alias(c) for c in ["min", "q1", "median", "q3", "max"]])))
 
 
 def vote_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Normal-band petitions in ten equal-width vote bins."""
-    return profile.histogram(common.labeled(spark, data_dir), "votes", bins)
+    return common.rounded(profile.histogram(common.labeled(spark, data_dir), "votes", bins))
 
 
 def vote_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +108,10 @@ def category_vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     j = posts_side.join(kept_side, posts_side["category"].eqNullSafe(kept_side["category"]), "left")
     kept = F.coalesce(kept_side["kept"], F.lit(0))
     above = F.coalesce(kept_side["above_mean"], F.lit(0))
-    return j.select(posts_side["category"], posts_side["petitions"].cast("long"),
+    return common.rounded(j.select(posts_side["category"], posts_side["petitions"].cast("long"),
                     posts_side["votes_total"].cast("long"), posts_side["answered"].cast("long"),
                     kept.cast("long").alias("kept"), above.cast("long").alias("above_mean"),
-                    F.when(kept > 0, above / kept).alias("above_mean_share"))
+                    F.when(kept > 0, above / kept).alias("above_mean_share")))
 
 
 def daily_petition_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +122,8 @@ def daily_petition_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per category and day: the window runs over a category's days, which the
     # calendar bounds, not over petitions.
     w = Window.partitionBy("category").orderBy(F.unix_date("start")).rangeBetween(-6, 0)
-    return daily.select("start", "category", "petitions",
-                        (F.sum("petitions").over(w) / F.lit(7.0)).alias("trailing_7d"))
+    return common.rounded(daily.select("start", "category", "petitions",
+                        (F.sum("petitions").over(w) / F.lit(7.0)).alias("trailing_7d")))
 
 
 def top_petitions_by_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

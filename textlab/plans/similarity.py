@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from textlab.operators import duplicates as D
 from textlab.operators.similarity import top_neighbours
 from textlab.plans import common
-from textlab.plans.features import tfidf_weights
+from textlab.plans.features import prepared_docs, weights_of
 from textlab.session import write_table
 
 
 def similar_petitions_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each normal-band petition, the five most cosine-similar others by TF-IDF title vector."""
     # The weights are read several times by the neighbour search: write them once.
-    w = write_table(tfidf_weights(spark, data_dir).select(
+    w = write_table(weights_of(prepared_docs(spark, data_dir)).select(
         F.col("article_id").alias("doc"), F.col("term_index").alias("term"), "weight"), "tfidf_postings")
-    return top_neighbours(w, 5).select(F.col("doc").alias("article_id"), "rank",
-                                       F.col("other").alias("other_id"), F.col("sim").alias("similarity"))
+    return common.rounded(top_neighbours(w, 5).select(F.col("doc").alias("article_id"), "rank",
+                                       F.col("other").alias("other_id"), F.col("sim").alias("similarity")))
 
 
 def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_petitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of petitions whose title-and-body word sets have Jaccard similarity of at least 0.8."""
-    return D.near_duplicate_pairs(_sets(spark, data_dir), "article_id", 0.8)
+    return common.rounded(D.near_duplicate_pairs(_sets(spark, data_dir), "article_id", 0.8))
 
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

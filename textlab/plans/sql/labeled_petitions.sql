@@ -1,2 +1,3 @@
 -- include: _petition_chain
+-- round: mean_votes
 SELECT * FROM labeled

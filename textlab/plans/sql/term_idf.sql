@@ -1,2 +1,3 @@
 -- include: _petition_chain
+-- round: idf
 SELECT term_index, term, df, idf FROM idf

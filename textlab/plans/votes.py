@@ -52,12 +52,12 @@ def reported_vs_counted_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_day_vote_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each petition's valid votes cast in its first 24 hours."""
-    return V.first_day_share(valid_events(spark, data_dir))
+    return common.rounded(V.first_day_share(valid_events(spark, data_dir)))
 
 
 def threshold_crossing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each petition's valid count first reached 100, 1,000, 10,000, 100,000 and 200,000."""
-    return V.threshold_crossings(valid_events(spark, data_dir))
+    return common.rounded(V.threshold_crossings(valid_events(spark, data_dir)))
 
 
 def repeat_voters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def vote_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily votes per normalised channel and their share of the day."""
-    return V.channel_daily_share(events(spark, data_dir))
+    return common.rounded(V.channel_daily_share(events(spark, data_dir)))
 
 
 def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
