@@ -8,13 +8,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC day boundaries, adaptive execution with
-# skew-join splitting, and no web UI.
+# skew-join splitting, no web UI, and a disk-backed streaming state store.
 _BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (for example every vote_id already stored) lives on local disk of
+    # the executors and in the checkpoint, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -82,9 +82,13 @@ def split_records(body: str) -> Iterator[tuple[list[str], bool]]:
         yield record, True
 
 
+_RECORDS_PER_CHUNK = 10_000
+
+
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Records of each file, yielded in chunks so memory holds one chunk at a time."""
+    columns = RAW_SCHEMA.fieldNames()
     for pdf in batches:
-        out: list[tuple] = []
         for export_id, exported_us, body in zip(pdf["export_id"], pdf["exported_us"], pdf["body"]):
             records = split_records(body or "")
             header = next(records, None)
@@ -92,10 +96,15 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             index = {name: i for i, name in enumerate(header[0])}
             positions = [index.get(c) for c in POST_COLUMNS]
+            out: list[tuple] = []
             for no, (fields, terminated) in enumerate(records, start=1):
                 values = [fields[p] if p is not None and p < len(fields) else None for p in positions]
                 out.append((int(export_id), int(exported_us), no, len(fields), terminated, *values))
-        yield pd.DataFrame.from_records(out, columns=RAW_SCHEMA.fieldNames())
+                if len(out) >= _RECORDS_PER_CHUNK:
+                    yield pd.DataFrame.from_records(out, columns=columns)
+                    out = []
+            if out:
+                yield pd.DataFrame.from_records(out, columns=columns)
 
 
 def raw_records(exports: DataFrame) -> DataFrame:
