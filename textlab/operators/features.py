@@ -85,6 +85,13 @@ def tfidf(counts: DataFrame, idf: DataFrame, key: str = "article_id", norm: str
     return j.withColumn("weight", weight).drop("_raw", "idf", "count")
 
 
+def list_vocabulary(vocab: DataFrame, n: int = 10) -> DataFrame:
+    """Vocabulary size and the first ``n`` terms in index order: ``size, term_index, term``."""
+    size = vocab.select(F.count(F.lit(1))).scalar()
+    return (vocab.orderBy("term_index").limit(n)
+                 .select(size.alias("size"), "term_index", "term"))
+
+
 def vocabulary_terms(vocab: DataFrame) -> tuple[list[str], list[float]]:
     """The vocabulary (with IDF when present) in ``term_index`` order, for vector models.
 

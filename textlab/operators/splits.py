@@ -22,7 +22,7 @@ def ordered_split(df: DataFrame, order_by: str = "article_id", fraction: float =
     ks = df.agg(F.floor(F.count(F.lit(1)).cast("double") * F.lit(float(fraction))).cast("long").alias("k"))
     ks = ks.filter(F.col("k") >= 1).withColumn("_g", F.lit(0))
     ids = df.select(F.lit(0).alias("_g"), F.col(order_by))
-    boundary = kth_smallest(ids, ["_g"], order_by, ks, "k").select(order_by).scalar()
+    boundary = kth_smallest(ids, ["_g"], order_by, ks, "k", unique=True).select(order_by).scalar()
     return df.withColumn(out, F.when(F.col(order_by) <= boundary, F.lit("train")).otherwise(F.lit("test")))
 
 
