@@ -35,13 +35,16 @@ def _bucketize(df: DataFrame, value_col: str, buckets: int, out: str = "_bucket"
 
 def kth_smallest(values: DataFrame, group_cols: list[str], value_col: str, ks: DataFrame,
                  k_col: str = "k", weight_col: str | None = None,
-                 buckets: int = DEFAULT_BUCKETS, unique: bool = False) -> DataFrame:
+                 buckets: int = DEFAULT_BUCKETS, unique: bool = False,
+                 bucket: Column | None = None) -> DataFrame:
     """The k-th smallest value (1-based, counting repeats) of each group for each wanted k.
 
     ``values`` holds ``group_cols`` and ``value_col`` (optionally a weight column); ``ks``
     holds ``group_cols`` and ``k_col``. Returns ``group_cols, k_col, value_col``; a k larger
     than the group size gives no row. With ``unique=True`` (values known distinct within a
-    group) the combining of repeated values is skipped.
+    group) the combining of repeated values is skipped. ``bucket`` may supply the bucket
+    number directly: any integer expression of the value that never decreases as the
+    value grows (for times, the minute); then no quantile pass is needed.
     """
     g = list(group_cols)
     w = F.col(weight_col) if weight_col else F.lit(1)
@@ -49,7 +52,10 @@ def kth_smallest(values: DataFrame, group_cols: list[str], value_col: str, ks: D
         counted = values.select(*g, value_col, w.cast("long").alias("_w"))
     else:
         counted = values.groupBy(*g, value_col).agg(F.sum(w).cast("long").alias("_w"))
-    bucketed = _bucketize(counted, value_col, buckets)
+    if bucket is None:
+        bucketed = _bucketize(counted, value_col, buckets)
+    else:
+        bucketed = counted.withColumn("_bucket", bucket)
     totals = bucketed.groupBy(*g, "_bucket").agg(F.sum("_w").alias("_bw"))
     wb = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prefix = totals.withColumn("_incl", F.sum("_bw").over(wb)).withColumn("_before", F.col("_incl") - F.col("_bw"))

@@ -77,14 +77,18 @@ def threshold_crossings(valid: DataFrame, thresholds=(100, 1000, 10000, 100000,
     """Time of the T-th valid vote of each petition for every threshold T it reached.
 
     The T-th vote in ``(voted_at, vote_id)`` order has the T-th smallest ``voted_at``
-    counting repeats, found by the exact distributed k-th search.
+    counting repeats, found by the exact distributed k-th search over minute buckets.
     """
     totals = valid.groupBy("article_id", "start").agg(F.count(F.lit(1)).alias("_n"))
     ks = (totals.select("article_id", "start", "_n",
                         F.explode(F.array(*[F.lit(t).cast("long") for t in thresholds])).alias("threshold"))
                 .filter(F.col("threshold") <= F.col("_n")))
     micros = valid.select("article_id", F.unix_micros("voted_at").alias("_t"))
-    kth = kth_smallest(micros, ["article_id"], "_t", ks.select("article_id", "threshold"), "threshold")
+    # Minutes of the voting window are the buckets: a petition has at most one row per
+    # minute in the bucket totals, and only the minute holding the T-th vote is sorted.
+    minute = F.floor(F.col("_t") / F.lit(MICROS_PER_MINUTE))
+    kth = kth_smallest(micros, ["article_id"], "_t", ks.select("article_id", "threshold"), "threshold",
+                       unique=True, bucket=minute)
     return (kth.join(ks.select("article_id", "threshold", "start"), ["article_id", "threshold"])
                .select("article_id", "threshold", F.timestamp_micros("_t").alias("crossed_at"),
                        ((F.col("_t") - utc_midnight_micros(F.col("start"))) / F.lit(3_600_000_000.0))
