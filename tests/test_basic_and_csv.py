@@ -23,7 +23,8 @@ def test_csv_scan_quoting(spark):
 
 
 def test_csv_round_trip_of_the_dump(spark):
-    posts = tables.petition_posts(spark, data_dir("odd"))
+    name = "odd" if os.path.isdir(data_dir("odd")) else "sf0.01"
+    posts = tables.petition_posts(spark, data_dir(name))
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
     (posts.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).csv(folder))

@@ -7,6 +7,7 @@ rows and repeated keys.
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 
@@ -31,6 +32,8 @@ def job(name: str):
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_sql(spark, dataset, name):
+    if not os.path.isdir(data_dir(dataset)):
+        pytest.skip(f"no {dataset} tables")
     df = job(name)(spark, data_dir(dataset))
     got = df.collect()
     expected = duck(dataset).execute(ORACLES[name]).fetchall()

@@ -13,6 +13,7 @@ from textlab.operators.similarity import top_neighbours
 
 
 def unit_rows(rng, docs, terms, hot_term):
+    # Made-up unit vectors for the test; most documents share one hot term.
     rows = []
     for d in range(docs):
         chosen = set(rng.sample(range(terms), rng.randint(1, 4)))

@@ -43,6 +43,7 @@ def test_normalise_whitespace(spark):
 
 
 def korean_table(spark):
+    # Made-up petitions for the test, covering the band edges, repeats and stop words.
     rows = [(1, 100, "도배 글"), (2, 101, "학교 급식 개선 합니다."), (3, 300, "학교 급식 급식 및 안전"),
             (4, 500, "THE  Bus-Lane 안전 the."), (5, 200000, "국민연금 개선 요구 가나다라마바사아자차카"),
             (6, 200001, "답변 대기"), (7, None, "투표 없음"), (8, 199, "그리고 및")]
