@@ -40,10 +40,12 @@ def export_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def petition_upsert_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated dump with every petition's latest valid export snapshot merged in."""
     valid, _ = ingest(spark, data_dir)
-    return write_table(SN.upsert(common.posts_dedup(spark, data_dir), valid), "petitions_merged")
+    return write_table(SN.upsert(common.posts_dedup(spark, data_dir), valid), "petitions_merged",
+                       key="article_id")
 
 
 def petition_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated history of each petition's votes and answer state."""
     valid, _ = ingest(spark, data_dir)
-    return write_table(SN.version_history(common.posts_dedup(spark, data_dir), valid), "petition_history")
+    return write_table(SN.version_history(common.posts_dedup(spark, data_dir), valid), "petition_history",
+                       key="article_id")

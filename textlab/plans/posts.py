@@ -18,12 +18,12 @@ PERCENTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 def posts_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump with exact repeated rows removed, written as a table keyed by article_id."""
-    return write_table(common.posts_dedup(spark, data_dir), "posts_deduplicated")
+    return write_table(common.posts_dedup(spark, data_dir), "posts_deduplicated", key="article_id")
 
 
 def labeled_petitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal-band petitions (100 < votes <= 200,000) labelled 1 above the band mean."""
-    return common.rounded(write_table(common.labeled(spark, data_dir), "labeled_petitions"))
+    return common.rounded(write_table(common.labeled(spark, data_dir), "labeled_petitions", key="article_id"))
 
 
 def petition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,14 +73,19 @@ def output_path(spark: SparkSession, kind: str, name: str) -> str:
     return f"{shared_dir(spark)}/textlab/{kind}/{name}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
+                key: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and return the table read back.
 
     Reading the written table back cuts the lineage, so later steps never recompute
-    the inputs after an executor is lost.
+    the inputs after an executor is lost. With ``key`` the table is range-partitioned
+    and sorted on it, so each file covers one key range and Parquet statistics let a
+    lookup by key skip the other files and row groups.
     """
     spark = df.sparkSession
     path = output_path(spark, "tables", name)
+    if key is not None:
+        df = df.repartitionByRange(key).sortWithinPartitions(key)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
