@@ -137,3 +137,45 @@ def test_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     train = vocabulary_of(docs, "train").select("term", F.col("term_index").alias("train_index"))
     test = vocabulary_of(docs, "test").select("term", F.col("term_index").alias("test_index"))
     return train.join(test, "term", "full_outer").select("term", "train_index", "test_index")
+
+
+def term_label_log_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each vocabulary term goes with above-mean petitions in training.
+
+    For each term: training documents containing it with label 1 and with label 0, and the
+    log odds ratio ``ln((p + 0.5) / (P - p + 0.5)) - ln((q + 0.5) / (Q - q + 0.5))`` where
+    ``P``, ``Q`` are the training documents per label (0.5 keeps empty cells finite).
+    """
+    docs = prepared_docs(spark, data_dir)
+    train = docs.filter(F.col("split") == "train")
+    vocab = vocabulary_of(docs)
+    per_doc = (FE.ngrams(train).select("article_id", "term").distinct()
+               .join(F.broadcast(vocab.select("term", "term_index")), "term")
+               .join(train.select("article_id", "label"), "article_id"))
+    counts = per_doc.groupBy("term_index").agg(
+        F.count(F.when(F.col("label") == 1, True)).alias("docs_pos"),
+        F.count(F.when(F.col("label") == 0, True)).alias("docs_neg"))
+    n_pos = train.select(F.count(F.when(F.col("label") == 1, True))).scalar()
+    n_neg = train.select(F.count(F.when(F.col("label") == 0, True))).scalar()
+    p, q = F.col("docs_pos").cast("double"), F.col("docs_neg").cast("double")
+    lo = F.log((p + 0.5) / (n_pos - p + 0.5)) - F.log((q + 0.5) / (n_neg - q + 0.5))
+    return common.rounded(vocab.select("term_index", "term").join(counts, "term_index")
+                          .select("term_index", "term", F.col("docs_pos").cast("long"),
+                                  F.col("docs_neg").cast("long"), lo.alias("log_odds")))
+
+
+def monthly_label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start month: labelled petitions, above-mean ones, their share, and the split rows.
+
+    The split follows id order, which follows time, so a drifting share means the test
+    period is labelled differently from the training period.
+    """
+    rows = split_rows(spark, data_dir).select(F.trunc("start", "month").alias("month"), "label", "split")
+    agg = rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("petitions"),
+        F.count(F.when(F.col("label") == 1, True)).alias("positives"),
+        F.count(F.when(F.col("split") == "train", True)).alias("train_rows"),
+        F.count(F.when(F.col("split") == "test", True)).alias("test_rows"))
+    return common.rounded(agg.select("month", F.col("petitions").cast("long"), F.col("positives").cast("long"),
+                                     (F.col("positives") / F.col("petitions")).alias("share"),
+                                     F.col("train_rows").cast("long"), F.col("test_rows").cast("long")))
