@@ -64,3 +64,19 @@ def test_upsert_and_history(spark):
     one = [(r.version_no, r.votes, r.answered, r.is_current) for r in hist if r.article_id == 1]
     assert one == [(1, 120, 0, False), (2, 150, 0, False), (3, 500, 1, True)]
     assert [r.valid_to for r in hist if r.article_id == 1][0] == dt.datetime(2025, 2, 1)
+
+
+def test_batch_by_batch_merge_equals_upsert(spark):
+    posts = spark.createDataFrame(
+        [(1, dt.date(2025, 1, 1), None, 0, 120, "교통", "옛 제목", "옛 본문"),
+         (3, dt.date(2025, 1, 3), None, 0, 7, None, None, None)],
+        "article_id long, start date, end date, answered int, votes long, category string, "
+        "title string, content string")
+    valid = CE.valid_records(CE.checked_records(CE.raw_records(exports(spark)))).cache()
+    want = sorted(map(tuple, SN.upsert(posts, valid).collect()))
+    for order in ([1, 2], [2, 1]):
+        current = SN.start_merged(posts)
+        for export_id in order:
+            current = SN.merge_batch(current, valid.filter(f"export_id = {export_id}")).cache()
+        got = sorted(map(tuple, current.select(*SN.MERGED_COLUMNS).collect()))
+        assert got == want

@@ -62,3 +62,36 @@ def version_history(posts: DataFrame, records: DataFrame) -> DataFrame:
                 .withColumn("valid_to", F.lead("valid_from").over(w))
                 .withColumn("is_current", F.lead("version_no").over(w).isNull())
                 .select("article_id", "version_no", "valid_from", "valid_to", "votes", "answered", "is_current"))
+
+
+_NO_TIME = -(2 ** 62)
+
+
+def _ranked(df: DataFrame, ts: str, eid: str, rno: str) -> DataFrame:
+    key = F.struct(F.coalesce(F.unix_micros(ts), F.lit(_NO_TIME)).alias("t"),
+                   F.coalesce(F.col(eid), F.lit(-1)).alias("e"), F.coalesce(F.col(rno), F.lit(-1)).alias("r"))
+    return df.select("article_id", F.struct(key.alias("k"), *[F.col(c) for c in _VALUE_COLUMNS + ["source", ts, eid, rno]])
+                     .alias("_c"))
+
+
+def start_merged(posts: DataFrame) -> DataFrame:
+    """The petition table before any export: the dump, with empty winner keys."""
+    return posts.select(*POST_COLUMNS, F.lit("posts").alias("source"),
+                        F.lit(None).cast("timestamp").alias("exported_at"),
+                        F.lit(None).cast("long").alias("export_id"), F.lit(None).cast("int").alias("record_no"))
+
+
+def merge_batch(current: DataFrame, records: DataFrame) -> DataFrame:
+    """Upsert one batch of records into a merged table that keeps its winners' keys.
+
+    The winner of a petition is the largest ``(exported_at, export_id, record_no)``; the
+    dump ranks below every export. A maximum does not depend on the order batches
+    arrive in, so merging batch by batch equals :func:`upsert` over all records.
+    """
+    batch = records.select(*POST_COLUMNS, F.lit("export").alias("source"), "exported_at", "export_id", "record_no")
+    both = _ranked(current, "exported_at", "export_id", "record_no").unionByName(
+        _ranked(batch, "exported_at", "export_id", "record_no"))
+    best = both.groupBy("article_id").agg(F.max("_c").alias("_c"))
+    return best.select("article_id", *[F.col(f"_c.{c}").alias(c) for c in _VALUE_COLUMNS],
+                       F.col("_c.source").alias("source"), F.col("_c.exported_at").alias("exported_at"),
+                       F.col("_c.export_id").alias("export_id"), F.col("_c.record_no").alias("record_no"))

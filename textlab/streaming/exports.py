@@ -83,3 +83,49 @@ def live_title_words(spark: SparkSession, store: str, stop_terms: DataFrame) ->
     tokens = TK.remove_stopwords(TK.tokenize(docs), stops)
     cloud = TK.cloud_tokens(tokens, TK.block_fragments(stop_terms))
     return cloud.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def upsert_export_stream(spark: SparkSession, source: str, posts: DataFrame, store: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest arriving export files and upsert every micro-batch into the petition table.
+
+    Each batch writes its checked records (valid and quarantined) to a new attempt
+    folder, merges its valid records into the newest merged version from earlier
+    batches and writes the result as a new version, recorded in an append-only registry.
+    A retried batch starts again from the same earlier version, so it produces the same
+    table. Returns the current merged table.
+    """
+    def newest(before: int | None = None):
+        try:
+            reg = spark.read.parquet(f"{store}/merged_registry")
+        except Exception:
+            return None
+        if before is not None:
+            reg = reg.filter(F.col("batch") < before)
+        row = reg.orderBy(F.desc("batch"), F.desc("saved_at")).select("path").first()
+        return row.path if row else None
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = f"{store}/batches/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        checked = CE.checked_records(CE.raw_records(batch))
+        outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+        checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(attempt)
+        written = spark.read.parquet(attempt)
+        valid = written.filter(F.col("outcome") == "valid").select(*CE.RECORD_COLUMNS)
+        previous = newest(before=batch_id)
+        current = spark.read.parquet(previous) if previous else SN.start_merged(posts)
+        version = f"{store}/merged/batch={batch_id}/v-{uuid.uuid4().hex}"
+        SN.merge_batch(current, valid).write.parquet(version)
+        (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(version).alias("path"),
+                               F.current_timestamp().alias("saved_at"))
+              .write.mode("append").parquet(f"{store}/merged_registry"))
+
+    q = (read_export_stream(spark, source, max_files_per_trigger)
+         .writeStream.foreachBatch(write_batch)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    path = newest()
+    table = spark.read.parquet(path) if path else SN.start_merged(posts)
+    return table.select(*SN.MERGED_COLUMNS)
