@@ -22,9 +22,11 @@ def similar_petitions_top5(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word sets of title and body, written once: extracting words from whole bodies is
+    the costliest step, and the pair search reads the sets several times."""
     posts = common.posts_dedup(spark, data_dir).filter(F.col("content").isNotNull())
     text = F.concat(F.coalesce(F.col("title"), F.lit("")), F.lit(" "), F.col("content"))
-    return D.word_sets(posts, "article_id", text)
+    return write_table(D.word_sets(posts, "article_id", text), "word_sets")
 
 
 def near_duplicate_petitions(spark: SparkSession, data_dir: str) -> DataFrame:
