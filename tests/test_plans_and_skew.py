@@ -98,3 +98,16 @@ def test_top_k_with_a_hot_group(spark):
         best = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:10]
         want.update({(g, i + 1): r[1] for i, r in enumerate(best)})
     assert got == want
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_join_equals_plain_join(spark, how):
+    from textlab.operators.joins import salted_join
+    # Made-up rows: key 1 holds half of the big side; key 99 has no partner.
+    big = spark.createDataFrame([(i, 1 if i % 2 else i % 13, f"x{i}") for i in range(2000)] + [(5000, 99, "y")],
+                                "id long, k long, v string")
+    small = spark.createDataFrame([(k, f"s{k}") for k in range(13)], "k long, s string")
+    got = sorted(map(tuple, salted_join(big, small, "k", how, salt=F.xxhash64("id"), salt_buckets=8)
+                     .select("id", "k", "v", "s").collect()), key=repr)
+    want = sorted(map(tuple, big.join(small, "k", how).select("id", "k", "v", "s").collect()), key=repr)
+    assert got == want

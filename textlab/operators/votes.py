@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlab.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, utc_date, utc_midnight_micros
+from textlab.operators.joins import hot_keys, salted_join
 from textlab.operators.ranking import kth_smallest
 
 VOTING_DAYS = 30
@@ -43,8 +44,13 @@ def validate_events(events: DataFrame, petitions: DataFrame, voting_days: int =
             .when(t < open_at, "before_start")
             .when(t >= close_at, "after_end")
             .when(F.col("voter_key").isNull(), "no_voter"))
-    j = events.join(starts, "article_id", "left").withColumn("_pre", pre)
-    source = j if raw_events is None else raw_events.join(starts, "article_id", "left").withColumn("_pre", pre)
+    # The most-voted petitions can hold a large share of the log: their events are
+    # spread over salted slices instead of meeting in one task.
+    hot = hot_keys(raw_events if raw_events is not None else events, "article_id")
+    salt = F.xxhash64("vote_id")
+    j = salted_join(events, starts, "article_id", "left", salt=salt, hot=hot).withColumn("_pre", pre)
+    source = j if raw_events is None else (
+        salted_join(raw_events, starts, "article_id", "left", salt=salt, hot=hot).withColumn("_pre", pre))
     # The first eligible event of each (petition, voter): a combining min, not a window,
     # so a voter or petition with very many events costs no more than any other.
     firsts = (source.filter(F.col("_pre").isNull())
