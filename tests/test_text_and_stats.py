@@ -106,6 +106,8 @@ def test_summary_stats_quartiles(spark):
     r = profile.summary_stats(df, ["g"], "value").first()
     assert (r.q1, r.median, r.q3) == (1, 2, 3)
     assert r.stddev == pytest.approx(1.290994, abs=1e-6)
+    approx = profile.summary_stats(df, ["g"], "value", exact=False).first()
+    assert (approx.q1, approx.median, approx.q3, approx.n) == (1, 2, 3, 4)
 
 
 def test_quartiles_with_a_hot_value(spark):

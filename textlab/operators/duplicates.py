@@ -81,7 +81,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     Each round is checkpointed to the session's reliable checkpoint folder, so lineage
     stays short and a lost executor only costs the current round.
     """
-    spark = edges.sparkSession
     both = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
                  .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))).checkpoint()
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).checkpoint()
@@ -94,7 +93,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = new
         if changed == 0:
             break
-    del spark
     return labels.select(F.col("u").alias("node"), F.col("label").alias("component"))
 
 

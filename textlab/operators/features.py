@@ -55,6 +55,13 @@ def count_terms(grams: DataFrame, vocab: DataFrame, key: str = "article_id") ->
     return hits.groupBy(key, "term_index").agg(F.count(F.lit(1)).alias("count"))
 
 
+def term_totals(counts: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Column sums of a count table, labelled by term: ``term_index, term, total``."""
+    totals = counts.groupBy("term_index").agg(F.sum("count").alias("total"))
+    return (vocab.select("term_index", "term").join(totals, "term_index", "left")
+                 .select("term_index", "term", F.coalesce("total", F.lit(0)).cast("long").alias("total")))
+
+
 def fit_idf(vocab: DataFrame, n_docs, smooth: bool = False) -> DataFrame:
     """Inverse document frequency per term: ``ln(N / df) + 1``, or smoothed
     ``ln((N + 1) / (df + 1)) + 1``. ``n_docs`` is a number or a scalar column."""

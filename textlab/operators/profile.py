@@ -10,21 +10,26 @@ from textlab.operators.ranking import kth_smallest
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
-def summary_stats(values: DataFrame, group_cols: list[str], value_col: str = "value") -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max of non-null values per group.
+def summary_stats(values: DataFrame, group_cols: list[str], value_col: str = "value",
+                  exact: bool = True) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of non-null values per group.
 
     A quartile for ``p`` is the smallest value ``v`` with at least ``p * n`` values ``<= v``
-    (the ``ceil(p * n)``-th smallest value), computed exactly by
-    :func:`textlab.operators.ranking.kth_smallest` rather than in one task.
+    (the ``ceil(p * n)``-th smallest value). With ``exact=True`` it is computed exactly by
+    :func:`textlab.operators.ranking.kth_smallest` rather than in one task; otherwise
+    ``percentile_approx`` gives values whose rank is within ``n / 10000`` of it.
     """
     g = list(group_cols)
     vals = values.filter(F.col(value_col).isNotNull())
-    basic = vals.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(value_col).alias("mean"),
-        F.stddev_samp(value_col).alias("stddev"),
-        F.min(value_col).alias("min"),
-        F.max(value_col).alias("max"))
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(value_col).alias("mean"),
+            F.stddev_samp(value_col).alias("stddev"), F.min(value_col).alias("min"),
+            F.max(value_col).alias("max")]
+    if not exact:
+        qs = F.percentile_approx(value_col, [p for _, p in QUARTILES], 10_000)
+        out = vals.groupBy(*g).agg(*aggs, qs.alias("_q"))
+        return out.select(*g, "n", "mean", "stddev", "min",
+                          *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(QUARTILES)], "max")
+    basic = vals.groupBy(*g).agg(*aggs)
     ks = basic.select(*g, F.explode(F.array(*[
         F.struct(F.lit(name).alias("q"), F.ceil(F.col("n") * F.lit(p)).cast("long").alias("k"))
         for name, p in QUARTILES])).alias("qk")).select(*g, "qk.q", "qk.k")

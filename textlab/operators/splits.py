@@ -40,3 +40,15 @@ def kfold_assign(df: DataFrame, key: str = "article_id", k: int = 5, seed: int =
     ranked = hash_rank(with_hash, [F.col("_h"), F.col(key)], bucket, "_rank",
                        bucket_count=16 ** _FOLD_BUCKET_HEX)
     return ranked.withColumn(out, F.pmod(F.col("_rank") - 1, F.lit(k)).cast("int")).drop("_h", "_rank")
+
+
+def split_label_counts(df: DataFrame, split: str = "split", label: str = "label",
+                       parts: tuple[str, ...] = ("train", "test")) -> DataFrame:
+    """Rows and positive labels per part; every part appears, with zeros when empty."""
+    aggs = []
+    for i, p in enumerate(parts):
+        aggs += [F.count(F.when(F.col(split) == p, True)).alias(f"r{i}"),
+                 F.count(F.when((F.col(split) == p) & (F.col(label) == 1), True)).alias(f"p{i}")]
+    pairs = ", ".join(f"'{p}', r{i}, p{i}" for i, p in enumerate(parts))
+    return (df.agg(*aggs).select(F.expr(f"stack({len(parts)}, {pairs}) as (split, rows, positives)"))
+              .select(F.col("split").alias(split), F.col("rows").cast("long"), F.col("positives").cast("long")))

@@ -23,13 +23,7 @@ def ordered_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and positive labels in the train and test parts (both rows always present)."""
-    s = ordered_train_test_split(spark, data_dir)
-    agg = s.agg(*[F.count(F.when(F.col("split") == p, True)).alias(f"{p}_rows") for p in ("train", "test")],
-                *[F.count(F.when((F.col("split") == p) & (F.col("label") == 1), True)).alias(f"{p}_pos")
-                  for p in ("train", "test")])
-    return agg.select(F.expr("stack(2, 'train', train_rows, train_pos, 'test', test_rows, test_pos) "
-                             "as (split, rows, positives)")).select(
-        "split", F.col("rows").cast("long"), F.col("positives").cast("long"))
+    return S.split_label_counts(ordered_train_test_split(spark, data_dir))
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +101,7 @@ def training_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total count of each vocabulary term over the training documents."""
     docs = prepared_docs(spark, data_dir)
     vocab = vocabulary_of(docs)
-    totals = (counts_of(docs, vocab).filter(F.col("split") == "train")
-              .groupBy("term_index").agg(F.sum("count").alias("total")))
-    return (vocab.join(totals, "term_index", "left")
-                 .select("term_index", "term", F.coalesce("total", F.lit(0)).cast("long").alias("total")))
+    return FE.term_totals(counts_of(docs, vocab).filter(F.col("split") == "train"), vocab)
 
 
 def weights_of(docs: DataFrame, smooth: bool = False, sublinear: bool = False, norm: str = "l2") -> DataFrame:
