@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textlab.functions.text import normalise_whitespace
 from textlab.operators import posts as P
 from textlab.operators import profile
+from textlab.operators.joins import salted_join
 from textlab.operators.ranking import top_k_per_group
 from textlab.plans import common
 from textlab.session import write_table
@@ -145,13 +146,18 @@ def duplicate_post_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct petitions repeating the same normalised title and body (flood groups)."""
     posts = _normalised_posts(spark, data_dir).filter(
         F.col("title_norm").isNotNull() & F.col("content_norm").isNotNull())
-    keys = ["title_norm", "content_norm"]
-    groups = (posts.groupBy(*keys)
+    keyed = posts.withColumn("_gk", F.sha2(F.concat_ws("\u0001", "title_norm", "content_norm"), 256))
+    groups = (keyed.groupBy("_gk", "title_norm", "content_norm")
                    .agg(F.count(F.lit(1)).alias("group_size"), F.min("article_id").alias("group_id"),
                         F.min("start").alias("first_start"))
-                   .filter(F.col("group_size") >= 2))
-    return (posts.join(groups, keys)
-                 .select("article_id", "group_id", F.col("group_size").cast("long"), "first_start"))
+                   .filter(F.col("group_size") >= 2)
+                   .select("_gk", F.col("title_norm").alias("_t"), F.col("content_norm").alias("_c"),
+                           "group_size", "group_id", "first_start"))
+    # A flood group can hold a large share of all posts: its members are salted over
+    # several tasks; comparing both texts after the digest join keeps the match exact.
+    joined = salted_join(keyed, groups, "_gk", "inner", salt=F.xxhash64("article_id"))
+    return (joined.filter((F.col("title_norm") == F.col("_t")) & (F.col("content_norm") == F.col("_c")))
+                  .select("article_id", "group_id", F.col("group_size").cast("long"), "first_start"))
 
 
 def flood_days(spark: SparkSession, data_dir: str, min_posts: int = 3) -> DataFrame:
