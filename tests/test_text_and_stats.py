@@ -25,6 +25,9 @@ from textlab.sources.csv_exports import split_records
     ("x　y z", ["x　y z"]),
     ("a\x0bb\x0cc\rd\ne", ["a", "b", "c", "d", "e"]),
     ("Bus-Lane!", ["bus-lane!"]),
+    ("ΟΔΟΣ ΣΟΦΟΣ", ["οδος", "σοφος"]),
+    ("İSTANBUL", ["i̇stanbul"]),
+    ("한글\u1100\u1161 NFD", ["한글\u1100\u1161", "nfd"]),
 ])
 def test_whitespace_tokens(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
