@@ -13,6 +13,8 @@ import importlib
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 MODULES = ["posts", "titles", "features", "evaluation", "model", "votes", "exports", "similarity"]
 
 
@@ -23,8 +25,9 @@ def jobs() -> dict:
         for attr, fn in vars(mod).items():
             if attr.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != mod.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"] and (fn.__doc__ or "").strip():
+            sig = inspect.signature(fn)
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and returns_frame and (fn.__doc__ or "").strip():
                 found[attr] = fn
     return found
 
