@@ -90,4 +90,5 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # Read back with the written schema: an empty result leaves no data file to infer it from.
+    return spark.read.schema(df.schema).parquet(path)

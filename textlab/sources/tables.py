@@ -16,6 +16,10 @@ STOP_TERMS = "stop_terms"
 POST_COLUMNS = ["article_id", "start", "end", "answered", "votes", "category", "title", "content"]
 VOTE_COLUMNS = ["vote_id", "article_id", "voter_key", "channel", "voted_at", "received_at"]
 
+# Declared schema of a petition row.
+POST_SCHEMA = ("article_id bigint, start date, end date, answered int, votes bigint, "
+               "category string, title string, content string")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
