@@ -11,6 +11,7 @@ import hashlib
 import uuid
 
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def load_persisted(spark: SparkSession, data_dir: str):
     try:
         newest = (spark.read.parquet(f"{home}/registry")
                   .orderBy(F.desc("saved_at"), F.desc("path")).select("path").first())
-    except Exception:
+    except AnalysisException:
         newest = None
     if newest is None:
         model, vocab, _ = train_and_persist(spark, data_dir)

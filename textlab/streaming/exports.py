@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,7 +90,7 @@ def _newest(spark: SparkSession, registry: str, before: int | None = None) -> st
     """Path of the newest registered version, optionally from batches before ``before``."""
     try:
         reg = spark.read.parquet(registry)
-    except Exception:
+    except AnalysisException:
         return None
     if before is not None:
         reg = reg.filter(F.col("batch") < before)
