@@ -76,7 +76,7 @@ def near_duplicate_pairs(sets: DataFrame, key: str = "article_id", threshold: fl
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's component, by repeated min-label propagation.
+    """Smallest node id of each node's component, by min-label propagation with pointer jumping.
 
     Each round is checkpointed to the session's reliable checkpoint folder, so lineage
     stays short and a lost executor only costs the current round.
@@ -87,8 +87,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     for _ in range(max_rounds):
         nb = (both.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "nl"), "v")
                   .groupBy("u").agg(F.min("nl").alias("nl")))
-        new = (labels.join(nb, "u", "left")
-                     .select("u", F.least("label", F.coalesce("nl", "label")).alias("label"))).checkpoint()
+        hooked = (labels.join(nb, "u", "left")
+                        .select("u", F.least("label", F.coalesce("nl", "label")).alias("label")))
+        # Pointer jumping: a node also takes its label's label, which halves the remaining
+        # path lengths, so long chains need about log2(length) rounds instead of length.
+        parent = hooked.select(F.col("u").alias("label"), F.col("label").alias("pl"))
+        new = (hooked.join(parent, "label", "left")
+                     .select("u", F.least("label", F.coalesce("pl", "label")).alias("label"))).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "u").filter(F.col("label") != F.col("old")).count()
         labels = new
         if changed == 0:
