@@ -70,7 +70,7 @@ class Lattice:
         passing[-1] = 1.0
         for end in range(len(text), 0, -1):
             weight = passing[end]
-            if weight < 1e-9:
+            if weight < 1e-3:  # hardly ever cut here
                 continue
             for start in range(end - 1, -1, -1):
                 piece = text[start:end]
