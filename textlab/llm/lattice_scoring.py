@@ -26,7 +26,7 @@ from textlab.llm.token_ids import RANKS, read_ranks
 from textlab.session import write_table
 
 BLOCK_BYTES = 16 << 20  # text indexed together
-FITS = 2  # rounds of expectation-maximisation over the training words
+WARM_UPS = 2  # rounds of expectation-maximisation before the one over all words
 END_SHARE = 0.01  # share of the end of a text among unseen tokens
 SMALLEST = 0.01  # expected count that every piece has at least
 
@@ -145,13 +145,18 @@ def index_words(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     return source.mapInArrow(run, "block long, doc_id long, held_out boolean, ids binary, nth int, word binary, n long")
 
 
-def fit_pieces(words: DataFrame, tokenizer_dir: str, rounds: int = FITS) -> dict[bytes, float]:
-    """Piece log probabilities that make the distinct training words in ``word`` likely.
+def fit_pieces(words: DataFrame, types: int, tokenizer_dir: str, rounds: int = WARM_UPS,
+               warm_up_words: int = 100_000) -> dict[bytes, float]:
+    """Piece log probabilities that make the ``types`` distinct training words in ``word`` likely.
 
+    They come from the expected counts over all words. These in turn need probabilities to start
+    from, which ``rounds`` rounds over about ``warm_up_words`` words picked by hash improve first.
     Only expected counts by piece, at most the vocabulary, reach the driver.
     """
     pieces = starting_pieces(tokenizer_dir)
-    for _ in range(rounds):
+    share = int(min(1.0, warm_up_words / max(types, 1)) * (1 << 20))
+    some = words.filter(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share)
+    for part in [some] * rounds + [words]:
         def expect(batches: Iterator[pa.RecordBatch], pieces=pieces) -> Iterator[pa.RecordBatch]:
             lattice, counts = Lattice(pieces), defaultdict(float)
             for batch in batches:
@@ -160,7 +165,7 @@ def fit_pieces(words: DataFrame, tokenizer_dir: str, rounds: int = FITS) -> dict
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()),
                                               pa.array(list(counts.values()), pa.float64())], ["piece", "n"])
 
-        counted = words.select("word").mapInArrow(expect, "piece binary, n double").groupBy("piece").agg(F.sum("n").alias("n"))
+        counted = part.select("word").mapInArrow(expect, "piece binary, n double").groupBy("piece").agg(F.sum("n").alias("n"))
         counts = {bytes(r["piece"]): r["n"] for r in counted.collect()}
         weights = {piece: max(counts.get(piece, 0.0), SMALLEST) for piece in pieces}
         total = math.log(sum(weights.values()))
@@ -187,7 +192,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str, key: str
     total, types = seen[0] + ends, seen[1] + (ends > 0)
     # Words seen once tell how much of new text is unseen.
     unseen = min(max(seen[2], 1) / max(total, 1), 0.5) if total else 1.0
-    pieces = fit_pieces(words.filter("n > 0"), tokenizer_dir)
+    pieces = fit_pieces(words.filter("n > 0"), seen[1], tokenizer_dir)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, novel = Lattice(pieces), math.log10(unseen * (1 - END_SHARE))
