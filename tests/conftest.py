@@ -10,7 +10,7 @@ import pytest
 
 from textlab.session import build_session, ensure_checkpoint_dir
 
-TABLES = ["petition_posts", "petition_votes", "petition_exports", "stop_terms"]
+TABLES = ["petition_posts", "petition_votes", "petition_exports", "petition_answers", "stop_terms"]
 
 
 def data_root() -> str:
@@ -34,7 +34,7 @@ _DUCK: dict[str, duckdb.DuckDBPyConnection] = {}
 
 
 def duck(dataset: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the four tables of ``dataset`` registered as views."""
+    """A DuckDB connection with the tables of ``dataset`` registered as views."""
     if dataset not in _DUCK:
         con = duckdb.connect()
         con.execute("SET TimeZone = 'UTC'")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from textlab.operators import basic
 from textlab.sources import tables
-from textlab.sources.csv_files import csv_scan
+from textlab.sources.csv_files import csv_scan, read_csv, write_csv
 
 
 def test_csv_scan_quoting(spark):
@@ -44,3 +44,19 @@ def test_basic_steps(spark):
     assert [r.token for r in basic.explode_tokens(arr, "k", "t").orderBy("pos").collect()] == ["a", "b", "a"]
     preds = spark.createDataFrame([(1, 1)], "k long, p int")
     assert basic.attach_predictions(df, preds, "k").filter(F.col("p").isNull()).count() == 2
+
+
+def test_csv_dump_reads_back_exactly(spark):
+    from textlab.plans.posts import petition_csv_scan
+    for tables in ("sf0.001", "odd"):
+        rows = petition_csv_scan(spark, data_dir(tables)).select("csv_rows", "table_rows").collect()
+        assert rows and all(r.csv_rows == r.table_rows for r in rows)
+
+
+def test_csv_keeps_nulls_blanks_and_line_breaks(spark, tmp_path):
+    # Made-up fields that CSV files often damage.
+    values = [None, "", " ", '"', '""', "a,b", "x\\", '\\"', "one\r\ntwo", "\r", "\n", " padded ", "null"]
+    df = spark.createDataFrame([(i, v, v) for i, v in enumerate(values)], "n long, a string, b string")
+    write_csv(df, str(tmp_path / "dump"))
+    back = sorted(tuple(r) for r in read_csv(spark, str(tmp_path / "dump"), df.schema).collect())
+    assert back == [(i, v, v) for i, v in enumerate(values)]

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlab.functions.text import analyzer_words
+from textlab.operators.components import connected_components
+from textlab.operators.joins import salted_join
 
 THRESHOLD = 0.8
 
@@ -29,7 +31,7 @@ def word_sets(docs: DataFrame, key: str = "article_id", text: F.Column | None =
 def _representatives(sets: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     reps = sets.groupBy("set_hash").agg(F.min(key).alias("rep"), F.first("words").alias("words"),
                                         F.count(F.lit(1)).alias("copies"))
-    members = sets.select(key, "set_hash").join(reps.select("set_hash", "rep"), "set_hash")
+    members = salted_join(sets.select(key, "set_hash"), reps.select("set_hash", "rep"), "set_hash", "inner")
     return reps, members
 
 
@@ -37,7 +39,7 @@ def similar_set_pairs(reps: DataFrame, threshold: float = THRESHOLD) -> DataFram
     """Pairs of representatives ``(rep_a < rep_b)`` with exact Jaccard ``>= threshold``."""
     entries = reps.select("rep", F.size("words").alias("n"), F.explode("words").alias("word"))
     df = entries.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = entries.join(df, "word")
+    ranked = salted_join(entries, df, "word", "inner", salt=F.xxhash64("rep"))
     w = Window.partitionBy("rep").orderBy("df", "word")
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
     prefixes = (ranked.withColumn("_i", F.row_number().over(w))
@@ -74,33 +76,6 @@ def near_duplicate_pairs(sets: DataFrame, key: str = "article_id", threshold: fl
     return across.unionByName(within)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's component, by min-label propagation with pointer jumping.
-
-    Each round is checkpointed to the session's reliable checkpoint folder, so lineage
-    stays short and a lost executor only costs the current round.
-    """
-    both = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-                 .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))).checkpoint()
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nb = (both.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "nl"), "v")
-                  .groupBy("u").agg(F.min("nl").alias("nl")))
-        hooked = (labels.join(nb, "u", "left")
-                        .select("u", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Pointer jumping: a node also takes its label's label, which halves the remaining
-        # path lengths, so long chains need about log2(length) rounds instead of length.
-        parent = hooked.select(F.col("u").alias("label"), F.col("label").alias("pl"))
-        new = (hooked.join(parent, "label", "left")
-                     .select("u", F.least("label", F.coalesce("pl", "label")).alias("label"))).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "u").filter(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("u").alias("node"), F.col("label").alias("component"))
-
-
 def clusters(sets: DataFrame, key: str = "article_id", threshold: float = THRESHOLD) -> DataFrame:
     """Components of the near-duplicate graph with at least two members.
 

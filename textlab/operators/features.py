@@ -93,10 +93,10 @@ def tfidf(counts: DataFrame, idf: DataFrame, key: str = "article_id", norm: str
 
 
 def list_vocabulary(vocab: DataFrame, n: int = 10) -> DataFrame:
-    """Vocabulary size and the first ``n`` terms in index order: ``size, term_index, term``."""
+    """The first ``n`` terms in index order and the vocabulary's size: ``term_index, term, vocabulary_size``."""
     size = vocab.select(F.count(F.lit(1))).scalar()
     return (vocab.orderBy("term_index").limit(n)
-                 .select(size.alias("size"), "term_index", "term"))
+                 .select("term_index", "term", size.alias("vocabulary_size")))
 
 
 def vocabulary_terms(vocab: DataFrame) -> tuple[list[str], list[float]]:
@@ -107,7 +107,8 @@ def vocabulary_terms(vocab: DataFrame) -> tuple[list[str], list[float]]:
     cols = ["term_index", "term"] + (["idf"] if "idf" in vocab.columns else [])
     rows = vocab.select(*cols).orderBy("term_index").collect()
     if not rows:
-        raise ValueError("the vocabulary is empty: no term occurs in at least min_df training documents")
+        # A term that no title can hold: every vector is zero, and a model predicts the commonest class.
+        return ["\x00"], [1.0]
     terms = [r["term"] for r in rows]
     idfs = [float(r["idf"]) for r in rows] if "idf" in cols else [1.0] * len(rows)
     return terms, idfs

@@ -37,6 +37,18 @@ def remove_stopwords(tokens: DataFrame, stops: DataFrame, key: str = "article_id
     return kept.withColumn("pos", (F.row_number().over(w) - 1).cast("int")).select(key, "pos", "token")
 
 
+def stopfree_words(docs: DataFrame, stops: DataFrame, key: str = "article_id", col: str = "title",
+                   out: str = "words") -> DataFrame:
+    """``key`` and the array of the document's tokens without stop words, in order.
+
+    The stop list is a maintained list of a few hundred words, so it is matched within each row and
+    nothing is shuffled.
+    """
+    listed = stops.select(F.collect_set("stop")).scalar()
+    with_stops = docs.select(key, whitespace_tokens(F.col(col)).alias("_tokens"), listed.alias("_stops"))
+    return with_stops.select(key, F.filter("_tokens", lambda t: ~F.array_contains(F.col("_stops"), F.lower(t))).alias(out))
+
+
 def join_tokens(docs: DataFrame, tokens: DataFrame, key: str = "article_id",
                 out: str = "clean_title") -> DataFrame:
     """One string per document of ``docs``: its tokens in ``pos`` order joined by spaces.
@@ -88,7 +100,11 @@ def top_words(words: DataFrame, col: str = "token", top: int = 200) -> DataFrame
     Ties go by word in code-point order. Counting combines map-side; the final ranking
     touches only ``top`` rows.
     """
-    counts = words.groupBy(F.col(col).alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    return rank_words(words.groupBy(F.col(col).alias("word")).agg(F.count(F.lit(1)).alias("n")), top)
+
+
+def rank_words(counts: DataFrame, top: int = 200) -> DataFrame:
+    """:func:`top_words` for words already counted: ``word, n``."""
     best = counts.orderBy(F.desc("n"), F.asc("word")).limit(top)
     w = Window.orderBy(F.desc("n"), F.asc("word"))
     return (best.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -110,12 +126,15 @@ def cloud_word_runs(cloud: DataFrame, english_stops: DataFrame, key: str = "arti
 
 
 def fold_plurals(words: DataFrame, col: str = "word") -> DataFrame:
-    """Replace a word ending in 's' (not 'ss') by the word without it when that also occurs."""
+    """Replace a word ending in 's' (not 'ss') by the word without it when that also occurs.
+
+    Pass distinct words with their counts: the words that end in 's' are then few rows per key.
+    """
     vocab = words.select(F.col(col).alias("singular")).distinct()
     candidate = F.when(F.col(col).endswith("s") & ~F.col(col).endswith("ss"),
                        F.expr(f"substring({col}, 1, char_length({col}) - 1)"))
     marked = words.withColumn("_singular", candidate)
-    joined = marked.join(vocab, marked["_singular"] == vocab["singular"], "left")
-    return (joined.withColumn(col, F.when(F.col("singular").isNotNull(), F.col("singular"))
-                                    .otherwise(F.col(col)))
-                  .drop("_singular", "singular"))
+    plural = marked.filter(F.col("_singular").isNotNull())
+    folded = (plural.join(vocab, F.col("_singular") == F.col("singular"), "left")
+                    .withColumn(col, F.coalesce("singular", col)).select(*words.columns))
+    return folded.unionByName(marked.filter(F.col("_singular").isNull()).select(*words.columns))

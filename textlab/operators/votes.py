@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlab.functions.text import trim_blanks
 from textlab.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, utc_date, utc_midnight_micros
 from textlab.operators.joins import hot_keys, salted_join
 from textlab.operators.ranking import kth_smallest
@@ -127,7 +128,7 @@ def burst_sessions(events: DataFrame, gap_minutes: int = 10, min_votes: int = 50
 
 def normalise_channel(col: str = "channel") -> F.Column:
     """Trimmed, lower-cased channel; null becomes 'unknown'."""
-    return F.coalesce(F.lower(F.trim(F.col(col))), F.lit("unknown"))
+    return F.coalesce(F.lower(trim_blanks(F.col(col))), F.lit("unknown"))
 
 
 def channel_daily_share(events: DataFrame) -> DataFrame:
@@ -168,3 +169,13 @@ def heavy_hitters(votes: DataFrame, min_share: float = 0.01) -> DataFrame:
     return (counts.withColumn("share", F.col("_n") / total)
                   .filter(F.col("share") >= F.lit(min_share))
                   .select("article_id", "share"))
+
+
+def voter_activity(events: DataFrame) -> DataFrame:
+    """``voter_key, votes, petitions, active_days, channels`` for every voter with a key."""
+    channel = F.lower(trim_blanks(F.col("channel")))
+    return (events.filter(F.col("voter_key").isNotNull())
+                  .select("voter_key", "article_id", utc_date(F.col("voted_at")).alias("day"), channel.alias("channel"))
+                  .groupBy("voter_key")
+                  .agg(F.count(F.lit(1)).alias("votes"), F.count_distinct("article_id").alias("petitions"),
+                       F.count_distinct("day").alias("active_days"), F.count_distinct("channel").alias("channels")))

@@ -27,14 +27,19 @@ def title_tokens(spark: SparkSession, data_dir: str, docs: DataFrame | None = No
     return T.tokenize(docs, "article_id", "title")
 
 
+def stopfree_words(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    docs = labeled(spark, data_dir) if docs is None else docs
+    return T.stopfree_words(docs, T.stop_set(stop_terms(spark, data_dir)))
+
+
 def stopfree_tokens(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    stops = T.stop_set(stop_terms(spark, data_dir))
-    return T.remove_stopwords(title_tokens(spark, data_dir, docs), stops)
+    words = stopfree_words(spark, data_dir, docs)
+    return words.select("article_id", F.posexplode("words").alias("pos", "token"))
 
 
 def cleaned_titles(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    docs = labeled(spark, data_dir) if docs is None else docs
-    return T.join_tokens(docs, stopfree_tokens(spark, data_dir, docs))
+    words = stopfree_words(spark, data_dir, docs)
+    return words.select("article_id", F.array_join("words", " ").alias("clean_title"))
 
 
 def cloud_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +50,3 @@ def cloud_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def english_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return (stop_terms(spark, data_dir).filter(F.col("list_name") == "english")
             .select(F.lower("term").alias("stop")).distinct())
-
-
-def rounded(df: DataFrame, digits: int = 6) -> DataFrame:
-    """The report form of a result: double columns rounded to ``digits`` decimals.
-
-    Results computed in different orders agree to far more than six decimals, so the
-    rounded values are stable across partitionings and engines.
-    """
-    return df.select(*[F.round(F.col(c), digits).alias(c) if t == "double" else F.col(c)
-                       for c, t in df.dtypes])

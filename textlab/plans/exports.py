@@ -20,8 +20,9 @@ def ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse all export files once; write valid and quarantined records as tables."""
     path = output_path(spark, "tables", "export_records")
     outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-    checked(spark, data_dir).withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
-    stored = spark.read.parquet(path)
+    records = checked(spark, data_dir).withColumn("outcome", outcome)
+    records.write.partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(records.schema).parquet(path)  # without records there is no file to infer it from
     valid = stored.filter(F.col("outcome") == "valid").select(*CE.RECORD_COLUMNS)
     rejected = stored.filter(F.col("outcome") == "quarantined").select("export_id", "record_no", "reason")
     return valid, rejected

@@ -88,7 +88,7 @@ def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsmoothed IDF of each vocabulary term over the training documents."""
     docs = prepared_docs(spark, data_dir)
-    return common.rounded(FE.fit_idf(vocabulary_of(docs), n_docs(docs), smooth=False))
+    return FE.fit_idf(vocabulary_of(docs), n_docs(docs), smooth=False)
 
 
 def term_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +114,12 @@ def weights_of(docs: DataFrame, smooth: bool = False, sublinear: bool = False, n
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-normalised TF-IDF weights with the training vocabulary and IDF."""
-    return common.rounded(weights_of(prepared_docs(spark, data_dir)))
+    return weights_of(prepared_docs(spark, data_dir))
 
 
 def tfidf_variant_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed IDF, sublinear TF and L1 normalisation together."""
-    return common.rounded(weights_of(prepared_docs(spark, data_dir), smooth=True, sublinear=True, norm="l1"))
+    return weights_of(prepared_docs(spark, data_dir), smooth=True, sublinear=True, norm="l1")
 
 
 def test_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +150,9 @@ def term_label_log_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     n_neg = train.select(F.count(F.when(F.col("label") == 0, True))).scalar()
     p, q = F.col("docs_pos").cast("double"), F.col("docs_neg").cast("double")
     lo = F.log((p + 0.5) / (n_pos - p + 0.5)) - F.log((q + 0.5) / (n_neg - q + 0.5))
-    return common.rounded(vocab.select("term_index", "term").join(counts, "term_index")
-                          .select("term_index", "term", F.col("docs_pos").cast("long"),
-                                  F.col("docs_neg").cast("long"), lo.alias("log_odds")))
+    return (vocab.select("term_index", "term").join(counts, "term_index")
+                 .select("term_index", "term", F.col("docs_pos").cast("long"), F.col("docs_neg").cast("long"),
+                         lo.alias("log_odds")))
 
 
 def monthly_label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +167,11 @@ def monthly_label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("label") == 1, True)).alias("positives"),
         F.count(F.when(F.col("split") == "train", True)).alias("train_rows"),
         F.count(F.when(F.col("split") == "test", True)).alias("test_rows"))
-    return common.rounded(agg.select("month", F.col("petitions").cast("long"), F.col("positives").cast("long"),
-                                     (F.col("positives") / F.col("petitions")).alias("share"),
-                                     F.col("train_rows").cast("long"), F.col("test_rows").cast("long")))
+    return agg.select("month", F.col("petitions").cast("long"), F.col("positives").cast("long"),
+                      (F.col("positives") / F.col("petitions")).alias("share"),
+                      F.col("train_rows").cast("long"), F.col("test_rows").cast("long"))
+
+
+def vocabulary_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the fitted vocabulary and its first ten terms."""
+    return FE.list_vocabulary(vocabulary_of(prepared_docs(spark, data_dir)), 10)

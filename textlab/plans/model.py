@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from textlab.operators import features as FE
 from textlab.operators import model as M
 from textlab.operators import snapshots as SN
-from textlab.operators import tokens as T
 from textlab.operators.splits import kfold_assign
 from textlab.plans import common
 from textlab.plans.exports import ingest
@@ -122,8 +121,7 @@ def score_new_petitions(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = SN.upsert(common.posts_dedup(spark, data_dir), valid)
     known = tables.petition_posts(spark, data_dir).select("article_id").distinct()
     new = merged.join(known, "article_id", "left_anti").select("article_id", "title")
-    stops = T.stop_set(common.stop_terms(spark, data_dir))
-    cleaned = T.join_tokens(new, T.remove_stopwords(T.tokenize(new), stops))
+    cleaned = common.cleaned_titles(spark, data_dir, new)
     terms, idfs = FE.vocabulary_terms(vocab)
     scored = M.predict(model, FE.tfidf_vectors(cleaned, terms, idfs))
     return write_table(scored.select("article_id", "prediction", "probability"), "new_petition_scores")

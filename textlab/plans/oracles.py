@@ -3,8 +3,7 @@
 Each ``sql/<job>.sql`` file is DuckDB SQL over views named after the tables
 (``petition_posts``, ``petition_votes``, ``petition_exports``, ``stop_terms``). A file whose
 first line is ``-- include: <name> [<name> ...]`` starts with the shared common-table
-expressions of those ``sql/<name>.sql`` files, in order. A ``-- round: <column> ...`` line rounds those double
-columns to six decimals, as the jobs report them.
+expressions of those ``sql/<name>.sql`` files, in order.
 """
 
 from __future__ import annotations
@@ -15,16 +14,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def _expand(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
-    lines = text.splitlines()
-    rounded = [line for line in lines if line.startswith("-- round:")]
-    lines = [line for line in lines if not line.startswith("-- round:")]
-    sql = _with_includes(lines)
-    if rounded:
-        cols = rounded[0].split(":", 1)[1].split()
-        replace = ", ".join(f"round({c}, 6) AS {c}" for c in cols)
-        sql = f"SELECT * REPLACE ({replace}) FROM (\n{sql}\n)"
-    return sql
+    return _with_includes((SQL_DIR / f"{name}.sql").read_text().splitlines())
 
 
 def _with_includes(lines: list[str]) -> str:

@@ -11,8 +11,9 @@ from textlab.operators import profile
 from textlab.operators.joins import salted_join
 from textlab.operators.ranking import top_k_per_group
 from textlab.plans import common
-from textlab.session import write_table
+from textlab.session import output_path, write_table
 from textlab.sources import tables
+from textlab.sources.csv_files import read_csv, write_csv
 
 PERCENTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -24,7 +25,7 @@ def posts_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeled_petitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal-band petitions (100 < votes <= 200,000) labelled 1 above the band mean."""
-    return common.rounded(write_table(common.labeled(spark, data_dir), "labeled_petitions", key="article_id"))
+    return write_table(common.labeled(spark, data_dir), "labeled_petitions", key="article_id")
 
 
 def petition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,16 +79,16 @@ def vote_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     skeleton = spark.range(1).select(F.explode(F.array(*[
         F.struct(F.lit(s).alias("stage"), F.lit(c).alias("column_name"))
         for s in ("all", "kept") for c in cols])).alias("sc")).select("sc.*")
-    return common.rounded((skeleton.join(stats, ["stage", "column_name"], "left")
+    return (skeleton.join(stats, ["stage", "column_name"], "left")
                     .select("stage", "column_name",
                             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
                             "mean", "stddev",
-                            *[F.col(c).cast("long").alias(c) for c in ["min", "q1", "median", "q3", "max"]])))
+                            *[F.col(c).cast("long").alias(c) for c in ["min", "q1", "median", "q3", "max"]]))
 
 
 def vote_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Normal-band petitions in ten equal-width vote bins."""
-    return common.rounded(profile.histogram(common.labeled(spark, data_dir), "votes", bins))
+    return profile.histogram(common.labeled(spark, data_dir), "votes", bins)
 
 
 def vote_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +110,10 @@ def category_vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     j = posts_side.join(kept_side, posts_side["category"].eqNullSafe(kept_side["category"]), "left")
     kept = F.coalesce(kept_side["kept"], F.lit(0))
     above = F.coalesce(kept_side["above_mean"], F.lit(0))
-    return common.rounded(j.select(posts_side["category"], posts_side["petitions"].cast("long"),
+    return j.select(posts_side["category"], posts_side["petitions"].cast("long"),
                     posts_side["votes_total"].cast("long"), posts_side["answered"].cast("long"),
                     kept.cast("long").alias("kept"), above.cast("long").alias("above_mean"),
-                    F.when(kept > 0, above / kept).alias("above_mean_share")))
+                    F.when(kept > 0, above / kept).alias("above_mean_share"))
 
 
 def daily_petition_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +123,8 @@ def daily_petition_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per category and day: the window runs over a category's days, which the
     # calendar bounds, not over petitions.
     w = Window.partitionBy("category").orderBy(F.unix_date("start")).rangeBetween(-6, 0)
-    return common.rounded(daily.select("start", "category", "petitions",
-                        (F.sum("petitions").over(w) / F.lit(7.0)).alias("trailing_7d")))
+    return daily.select("start", "category", "petitions",
+                        (F.sum("petitions").over(w) / F.lit(7.0)).alias("trailing_7d"))
 
 
 def top_petitions_by_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -170,3 +171,37 @@ def flood_days(spark: SparkSession, data_dir: str, min_posts: int = 3) -> DataFr
                  .filter(F.col("posts") >= min_posts)
                  .select("start", "title_norm", F.col("posts").cast("long"), "first_article_id",
                          F.col("votes_total").cast("long")))
+
+
+def category_answer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: petitions past the answer threshold, the share answered, and days to the answer."""
+    answers = tables.petition_answers(spark, data_dir).withColumnRenamed("article_id", "answered_id")
+    posts = common.posts_dedup(spark, data_dir).select("article_id", "start", "votes", "answered",
+                                                       P.category_key().alias("category"))
+    # A petition has a handful of answers, so the join keeps about one row per petition.
+    joined = posts.join(answers, F.col("article_id") == F.col("answered_id"), "left")
+    each = joined.groupBy("article_id").agg(
+        F.first("category").alias("category"), F.first("votes").alias("votes"),
+        (F.first("answered") == 1).alias("flagged"), F.count("answered_id").alias("entries"),
+        F.min(F.when(F.col("answered_on") >= F.col("start"), F.datediff("answered_on", "start"))).alias("days"))
+    past = F.col("votes") > P.ANSWER_THRESHOLD
+    totals = each.groupBy("category").agg(
+        F.count(F.when(past, 1)).alias("past_threshold"),
+        F.count(F.when(past & (F.col("flagged") | (F.col("entries") > 0)), 1)).alias("answered"),
+        F.count("days").alias("dated"), F.median("days").alias("median_days"))
+    return totals.select("category", "past_threshold", "answered",
+                         F.try_divide("answered", "past_threshold").alias("answer_share"), "dated", "median_days")
+
+
+def petition_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump written as CSV and read back with declared types, compared with the table.
+
+    One row per distinct record, with how often the CSV and the table hold it.
+    """
+    posts = tables.petition_posts(spark, data_dir)
+    path = output_path(spark, "tables", "posts_csv")
+    write_csv(posts, path)
+    copy = read_csv(spark, path, posts.schema)
+    both = (copy.withColumns({"csv_rows": F.lit(1), "table_rows": F.lit(0)})
+                .unionByName(posts.withColumns({"csv_rows": F.lit(0), "table_rows": F.lit(1)})))
+    return both.groupBy(*posts.columns).agg(F.sum("csv_rows").alias("csv_rows"), F.sum("table_rows").alias("table_rows"))

@@ -1,5 +1,4 @@
 -- include: _petition_chain
--- round: above_mean_share
 , p AS (
   SELECT trim(category) AS category, count(*) AS petitions,
          coalesce(sum(votes) FILTER (WHERE votes >= 0), 0) AS votes_total,

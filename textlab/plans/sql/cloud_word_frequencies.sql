@@ -1,5 +1,4 @@
 -- include: _petition_chain _cloud_words
--- round: weight
 , vocab_w AS (SELECT DISTINCT word FROM words),
 folded AS (
   SELECT CASE WHEN w.word LIKE '%s' AND w.word NOT LIKE '%ss' AND v.word IS NOT NULL THEN v.word ELSE w.word END AS word

@@ -1,5 +1,4 @@
 -- include: _petition_chain
--- round: mean_pct
 , f AS (
   SELECT article_id % 5 AS fold,
          avg(CASE WHEN (CASE WHEN article_id % 3 = 0 THEN 1 ELSE 0 END) = label THEN 1.0 ELSE 0.0 END) AS acc

@@ -1,5 +1,4 @@
 -- include: _petition_chain
--- round: trailing_7d
 , d AS (SELECT start, trim(category) AS category, count(*) AS petitions FROM dedup GROUP BY 1, 2)
 SELECT a.start, a.category, a.petitions,
        (SELECT sum(b.petitions) FROM d b

@@ -1,5 +1,4 @@
 -- include: _vote_chain
--- round: share
 SELECT article_id,
        count(*) FILTER (WHERE voted_at < timezone('UTC', CAST(start + INTERVAL 1 DAY AS TIMESTAMP))) AS first_day,
        count(*) AS total,

@@ -1,3 +1,2 @@
 -- include: _petition_chain
--- round: mean_votes
 SELECT * FROM labeled

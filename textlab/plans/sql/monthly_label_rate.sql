@@ -1,5 +1,4 @@
 -- include: _petition_chain
--- round: share
 , m AS (SELECT CAST(date_trunc('month', l.start) AS DATE) AS month, s.label, s.split
         FROM labeled l JOIN split s USING (article_id))
 SELECT month, count(*) AS petitions, count(*) FILTER (WHERE label = 1) AS positives,

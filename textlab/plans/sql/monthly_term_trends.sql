@@ -1,5 +1,4 @@
 -- include: _petition_chain
--- round: share
 , m AS (SELECT article_id, date_trunc('month', start) AS month FROM labeled),
 md AS (SELECT month, count(*) AS month_docs FROM m GROUP BY month),
 dt AS (SELECT m.month, c.token, count(DISTINCT c.article_id) AS docs FROM cloud c JOIN m USING (article_id) GROUP BY 1, 2)

@@ -1,3 +1,2 @@
 -- include: _word_sets
--- round: jaccard
 SELECT article_id_a, article_id_b, jaccard FROM pairs

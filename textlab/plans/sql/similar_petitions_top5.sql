@@ -1,5 +1,4 @@
 -- include: _petition_chain
--- round: similarity
 , raw AS (SELECT c.article_id, c.term_index, c.count * i.idf AS r FROM counts c JOIN idf i USING (term_index)),
 w AS (SELECT article_id, term_index, r / sqrt(sum(r * r) OVER (PARTITION BY article_id)) AS weight FROM raw),
 sims AS (

@@ -1,3 +1,2 @@
 -- include: _petition_chain
--- round: idf
 SELECT term_index, term, df, idf FROM idf

@@ -1,5 +1,4 @@
 -- include: _petition_chain
--- round: log_odds
 , tr AS (SELECT article_id, label FROM split WHERE split = 'train'),
 pd AS (SELECT DISTINCT g.article_id, v.term_index FROM grams g JOIN vocab v USING (term) JOIN tr USING (article_id)),
 c AS (SELECT pd.term_index, count(*) FILTER (WHERE tr.label = 1) AS docs_pos, count(*) FILTER (WHERE tr.label = 0) AS docs_neg

@@ -1,5 +1,4 @@
 -- include: _petition_chain
--- round: weight
 , raw AS (
   SELECT c.article_id, c.split, c.term_index,
          (1 + ln(c.count)) * (ln((CAST((SELECT n FROM n_train) AS DOUBLE) + 1) / (v.df + 1)) + 1) AS r

@@ -1,5 +1,4 @@
 -- include: _vote_chain
--- round: hours_from_start
 , r AS (SELECT article_id, start, voted_at, row_number() OVER (PARTITION BY article_id ORDER BY voted_at, vote_id) AS rn
         FROM valid)
 SELECT r.article_id, CAST(t.threshold AS BIGINT) AS threshold, r.voted_at AS crossed_at,

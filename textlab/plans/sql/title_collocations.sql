@@ -1,5 +1,4 @@
 -- include: _petition_chain _cloud_words
--- round: g2
 , seq AS (SELECT word AS w1, lead(word) OVER (PARTITION BY article_id ORDER BY pos, sub) AS w2 FROM words),
 p AS (SELECT w1, w2 FROM seq WHERE w2 IS NOT NULL),
 n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM p),

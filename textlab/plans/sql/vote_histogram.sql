@@ -1,5 +1,4 @@
 -- include: _petition_chain
--- round: low high
 , b AS (
   SELECT CASE WHEN min(votes) = max(votes) THEN min(votes) - 0.5 ELSE CAST(min(votes) AS DOUBLE) END AS lo,
          CASE WHEN min(votes) = max(votes) THEN max(votes) + 0.5 ELSE CAST(max(votes) AS DOUBLE) END AS hi

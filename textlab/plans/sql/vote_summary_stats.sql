@@ -1,5 +1,4 @@
 -- include: _petition_chain
--- round: mean stddev
 , v AS (
   SELECT 'all' AS stage, 'article_id' AS column_name, article_id AS value FROM dedup
   UNION ALL SELECT 'all', 'answered', answered FROM dedup

@@ -34,20 +34,20 @@ def cloud_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 commonest word-cloud tokens with weights relative to the commonest."""
-    return common.rounded(T.top_words(common.cloud_tokens(spark, data_dir), "token", 200))
+    return T.top_words(common.cloud_tokens(spark, data_dir), "token", 200)
 
 
 def cloud_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 200 words after the cloud's own normalisation and plural folding."""
     runs = T.cloud_word_runs(common.cloud_tokens(spark, data_dir), common.english_stops(spark, data_dir))
-    folded = T.fold_plurals(runs.select("word"), "word")
-    return common.rounded(T.top_words(folded, "word", 200))
+    counts = runs.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return T.rank_words(T.fold_plurals(counts).groupBy("word").agg(F.sum("n").alias("n")), 200)
 
 
 def title_collocations(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
     """Adjacent word pairs within titles whose log-likelihood ratio exceeds ``threshold``."""
     runs = T.cloud_word_runs(common.cloud_tokens(spark, data_dir), common.english_stops(spark, data_dir))
-    return common.rounded(C.collocations(runs, "article_id", ["pos", "sub"], "word", threshold))
+    return C.collocations(runs, "article_id", ["pos", "sub"], "word", threshold)
 
 
 def stopword_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +100,6 @@ def monthly_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     per_doc = common.cloud_tokens(spark, data_dir).select("article_id", "token").distinct()
     docs_per_term = (per_doc.join(docs, "article_id")
                             .groupBy("month", "token").agg(F.count(F.lit(1)).alias("docs")))
-    return common.rounded((docs_per_term.join(month_docs, "month")
+    return (docs_per_term.join(month_docs, "month")
                          .select("month", "token", "docs",
-                                 (F.col("docs") / F.col("month_docs")).alias("share"))))
+                                 (F.col("docs") / F.col("month_docs")).alias("share")))

@@ -31,7 +31,7 @@ def vote_event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "vote_id", "article_id", "voter_key", "channel", "voted_at", "received_at", "status",
         F.when(F.col("status") == "valid", "valid").otherwise("quarantined").alias("outcome"))
     checked.write.partitionBy("outcome").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(checked.schema).parquet(path)
     return stored.select("vote_id", "article_id", "voted_at", "status")
 
 
@@ -52,12 +52,12 @@ def reported_vs_counted_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_day_vote_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each petition's valid votes cast in its first 24 hours."""
-    return common.rounded(V.first_day_share(valid_events(spark, data_dir)))
+    return V.first_day_share(valid_events(spark, data_dir))
 
 
 def threshold_crossing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each petition's valid count first reached 100, 1,000, 10,000, 100,000 and 200,000."""
-    return common.rounded(V.threshold_crossings(valid_events(spark, data_dir)))
+    return V.threshold_crossings(valid_events(spark, data_dir))
 
 
 def repeat_voters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def vote_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily votes per normalised channel and their share of the day."""
-    return common.rounded(V.channel_daily_share(events(spark, data_dir)))
+    return V.channel_daily_share(events(spark, data_dir))
 
 
 def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,8 @@ def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_petitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Petitions with at least 1% of all delivered vote events."""
     return V.heavy_hitters(tables.petition_votes(spark, data_dir))
+
+
+def voter_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per voter: events, petitions voted on, active days and channels used."""
+    return V.voter_activity(events(spark, data_dir))

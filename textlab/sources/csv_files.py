@@ -20,3 +20,21 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+# Quoting that tells a null (nothing) from an empty string (two quotes) and keeps every character.
+EXACT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "dateFormat": "yyyy-MM-dd",
+         "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+NO_VALUE = "\x00null"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files with a header that :func:`read_csv` reads back unchanged."""
+    df.write.options(**EXACT, nullValue="", emptyValue='""').csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files with declared types: an empty field is null, a quoted empty one is empty text."""
+    # The reader puts ``nullValue`` in place of an empty field, so a value that no text has marks it.
+    return (spark.read.schema(schema).options(**EXACT, multiLine=True, nullValue=NO_VALUE, emptyValue="",
+                                              mode="FAILFAST", enforceSchema=False).csv(path))

@@ -12,6 +12,7 @@ POSTS = "petition_posts"
 EXPORTS = "petition_exports"
 VOTES = "petition_votes"
 STOP_TERMS = "stop_terms"
+ANSWERS = "petition_answers"
 
 POST_COLUMNS = ["article_id", "start", "end", "answered", "votes", "category", "title", "content"]
 VOTE_COLUMNS = ["vote_id", "article_id", "voter_key", "channel", "voted_at", "received_at"]
@@ -44,6 +45,11 @@ def petition_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, VOTES).select(*VOTE_COLUMNS)
 
 
+def petition_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Official answers: ``answer_id, article_id, answered_on``."""
+    return read_table(spark, data_dir, ANSWERS).select("answer_id", "article_id", "answered_on")
+
+
 def stop_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintained word lists: ``term_id, list_name, term``."""
     return read_table(spark, data_dir, STOP_TERMS).select("term_id", "list_name", "term")
