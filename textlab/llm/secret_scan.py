@@ -32,7 +32,7 @@ ALLOWED = (
     r"(?i)example|sample|dummy|placeholder|changeme|your[_-]",
     r"\Asha(1|256|384|512)-",  # published checksums
     r"\A[0-9_=+/-]+\z",  # dates, telephone numbers and rulers
-    r"\A([A-Za-z]*[/_=+-])*[A-Za-z]*\z",  # words joined by marks, or paths
+    r"\A[^0-9]*+\z",  # words, paths and names
 )
 
 
@@ -97,7 +97,7 @@ def secret_spans(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] =
     """The rows of ``docs`` with ``secrets``: an array of ``start, kind_order, end, kind, value``, sorted.
 
     Positions count code points, the end is exclusive. Spans of kind ``entropy`` never overlap those
-    that a pattern found. Null texts hold no secrets.
+    that a pattern found. Null texts hold no secrets. A column ``secrets`` of ``docs`` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     patterns = {**PATTERNS, "entropy": (CANDIDATE, 0, WINDOW)}
@@ -116,7 +116,8 @@ def secret_spans(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] =
     found = found.withColumn("secret_base", F.concat(*(F.col(f"secret_{k}") for k in PATTERNS)))
     new = F.filter("secret_entropy", lambda s: ~F.exists(
         "secret_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & _random(s["value"], allowed))
-    return found.select(*docs.columns, F.array_sort(F.concat("secret_base", new)).alias("secrets"))
+    others = [c for c in docs.columns if c != "secrets"]
+    return found.select(*others, F.array_sort(F.concat("secret_base", new)).alias("secrets"))
 
 
 def span_list(spans: Column) -> Column:
