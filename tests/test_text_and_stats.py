@@ -84,7 +84,7 @@ def test_tfidf_on_korean_table(spark):
     vocab = FE.fit_vocabulary(FE.ngrams(docs))
     assert [r.term for r in vocab.orderBy("term_index").collect()] == ["개선", "급식", "안전", "학교", "학교 급식"]
     listed = FE.list_vocabulary(vocab, 2).collect()
-    assert [(r.size, r.term) for r in listed] == [(5, "개선"), (5, "급식")]
+    assert [(r.vocabulary_size, r.term) for r in listed] == [(5, "개선"), (5, "급식")]
     idf = FE.fit_idf(vocab, 5)
     assert all(r.idf == pytest.approx(math.log(5 / 2) + 1) for r in idf.collect())
     w = FE.tfidf(FE.count_terms(FE.ngrams(docs), vocab), idf).collect()
