@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlab.llm.words import plain_words
+from textlab.llm.words import each, plain_words
 
 BITS, BLOCK = 64, 16
 RADIUS = 15  # so one of the four blocks differs in three bits at most
@@ -177,7 +177,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, sim
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _leak_index(items, shingle, similarity)
         for batch in batches:
-            rows = [(doc, item, *best) for doc, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            rows = [(doc, item, *best) for doc, body in zip(each(batch.column(0)), each(batch.column(1)))
                     if body and index.ids for item, best in index.leaks(body).items()]
             columns = list(zip(*rows)) or [[]] * 4
             types = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]

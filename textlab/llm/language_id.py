@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textlab.llm.words import each
+
 BUCKETS = 1 << 13
 GRAMS = (1, 2, 3, 4)  # bytes in an n-gram
 PART = 1 << 20  # bytes of a text hashed at once
@@ -142,7 +144,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(body) for body in batch.column(batch.num_columns - 1).to_pylist()]
+            found = [model.predict(body) for body in each(batch.column(batch.num_columns - 1))]
             columns = [pa.array([x[i] for x in found], t)
                        for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns],

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlab.llm.token_ids import RANKS, read_ranks
+from textlab.llm.words import each
 from textlab.session import write_table
 
 BLOCK_BYTES = 16 << 20  # text indexed together
@@ -125,7 +126,7 @@ def index_words(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
 
         for batch in batches:
             ids = []
-            for out, body in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for out, body in zip(each(batch.column(1)), each(batch.column(2))):
                 tokens = (body or b"").lower().split()
                 found = np.fromiter(map(number.__getitem__, tokens), np.int32, len(tokens))
                 if not out:

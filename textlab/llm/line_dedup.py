@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textlab.llm.words import each
 from textlab.session import write_table
 
 DROP, OPEN, WITNESS = 0, 1, 2
@@ -40,7 +41,7 @@ def line_hashes(docs: DataFrame, min_chars: int, key: str, text: str) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, at, digests = [], [], []
-            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc, body in zip(each(batch.column(0)), each(batch.column(1))):
                 for pos, line in line_keys(body, min_chars):
                     ids.append(doc)
                     at.append(pos)
@@ -161,7 +162,7 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame, key: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, total, gone = [], [], []
-            for body, bitmap in zip(batch.column("_line_text").to_pylist(), batch.column("_line_bitmap").to_pylist()):
+            for body, bitmap in zip(each(batch.column("_line_text")), each(batch.column("_line_bitmap"))):
                 lines = (body or b"").split(b"\n")
                 if bitmap is not None:
                     stay = [line for line, keep in zip(lines, decode_bitmap(bitmap, len(lines))) if keep]

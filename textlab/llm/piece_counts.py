@@ -17,6 +17,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textlab.llm.words import each
+
 VOCABULARY = "piece_bpe_32k.model"
 START = "▁"  # marks pieces that start a word
 FIRST, LATER = 0, 1  # roots of the pieces that start a word and of those that go on
@@ -25,7 +27,7 @@ FIRST, LATER = 0, 1  # roots of the pieces that start a word and of those that g
 class PieceCounter(dict):
     """Numbers of greedy longest-match pieces by word; common words are remembered."""
 
-    def __init__(self, pieces: Iterable[str], remembered: int = 300_000, longest: int = 48):
+    def __init__(self, pieces: Iterable[str], remembered: int = 150_000, longest: int = 48):
         super().__init__()
         self.remembered, self.longest = remembered, longest
         self._next: list[dict[str, int]] = [{}, {}]
@@ -105,7 +107,7 @@ def count_pieces(docs: DataFrame, tokenizer_dir: str, key: str = "doc_id", text:
         counter = _counter(tokenizer_dir)
         for batch in batches:
             tokens, total, unknown = [], [], []
-            for body in batch.column(1).to_pylist():
+            for body in each(batch.column(1)):
                 counts = list(map(counter.__getitem__, (body or "").split()))
                 unknown.append(counts.count(0))
                 total.append(len(counts))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlab.llm.words import MARKS, plain_words
+from textlab.llm.words import MARKS, each, plain_words
 from textlab.operators.ranking import kth_smallest
 from textlab.session import write_table
 
@@ -38,7 +38,7 @@ class _Hashes(dict):
     def __missing__(self, token: bytes) -> int:
         value = zlib.crc32(token)
         if len(token) <= 32:
-            if len(self) >= 500_000:
+            if len(self) >= 100_000:
                 self.clear()
             self[token] = value
         return value
@@ -94,11 +94,12 @@ def fit_importance(docs: DataFrame, is_target: Column, text: str = "text") -> np
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS + 1, np.int64), np.zeros(BUCKETS + 1, np.int64)  # the last: documents
         for batch in batches:
-            for body, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for body, wanted in zip(each(batch.column(0)), each(batch.column(1))):
                 buckets = np.append(document_buckets(body), BUCKETS)
                 raw[buckets] += 1
                 if wanted:
                     target[buckets] += 1
+        _hashes.clear()  # the process goes on to other tasks
         at = np.flatnonzero(raw)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(raw[at]), pa.array(target[at])],
                                          ["bucket", "raw", "target"])
@@ -131,7 +132,7 @@ def importance(docs: DataFrame, ratios: np.ndarray, key: str = "doc_id", text: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
+            texts = each(batch.column(batch.num_columns - 1))
             weight = np.array([ratios[document_buckets(t)].sum(dtype=np.float64) for t in texts])
             ids = batch.column(batch.num_columns - 2).to_numpy(zero_copy_only=False)
             priority = SHARPNESS * weight + gumbel_noise(ids)
@@ -141,6 +142,7 @@ def importance(docs: DataFrame, ratios: np.ndarray, key: str = "doc_id", text: s
             else:
                 yield pa.RecordBatch.from_arrays([*own.columns, pa.array(weight), pa.array(priority)],
                                                  [*own.schema.names, "log_weight", "priority"])
+        _hashes.clear()
 
     source = docs.select("*", F.xxhash64(F.col(key)).alias("importance_noise_id"),
                          F.col(text).cast("string").alias("importance_text"))

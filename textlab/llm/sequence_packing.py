@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from textlab.llm.packing_plan import packing_plan
 from textlab.llm.token_ids import token_ids
+from textlab.llm.words import each
 from textlab.session import write_table
 
 END = b"\0\0\0\0"  # id 0 closes every document
@@ -34,7 +35,7 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, k
         encoder = token_ids(tokenizer_dir)
         for batch in batches:
             rows = []
-            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc, body in zip(each(batch.column(0)), each(batch.column(1))):
                 ids = encoder.encode(body or "") + END
                 total = len(ids) // 4
                 ends = range(total % capacity or capacity, total + 1, capacity) if total > capacity else [total]
@@ -46,6 +47,7 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, k
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                              ["doc_id", "piece", "start", "length", "ids_crc32"])
+        encoder.clear()  # the process goes on to other tasks
 
     source = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     return source.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlab.llm.grouping import smallest_reachable
+from textlab.llm.words import each
 from textlab.operators.components import connected_components
 from textlab.session import write_table
 
@@ -53,7 +54,7 @@ def fingerprints(docs: DataFrame, words: int = 3, key: str = "doc_id", text: str
     """``doc_id, fp`` for every row; a null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [fingerprint(t or b"", words) for t in batch.column(1).to_pylist()]
+            values = [fingerprint(t or b"", words) for t in each(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fp"])
 
     source = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))

@@ -29,7 +29,7 @@ class TokenIds(dict):
     Special tokens written out in a text are ordinary text.
     """
 
-    def __init__(self, folder: str, remembered: int = 300_000, longest: int = 48):
+    def __init__(self, folder: str, remembered: int = 150_000, longest: int = 48):
         super().__init__()
         self._encode = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=read_ranks(os.path.join(folder, RANKS)),
                                          special_tokens={}).encode_ordinary
