@@ -45,3 +45,17 @@ def test_components_of_a_long_chain(spark):
     want = {n: 100 for n in range(100, 141)}
     want.update({7: 7, 8: 7, 9: 7, 500: 500, 501: 500})
     assert got == want
+
+
+def test_components_with_hubs(spark):
+    # One hub is the largest of its component and one lies in the middle; each has a third of all links.
+    edges = [(5000, i) for i in range(1000, 1400)] + [(3000, i) for i in range(2800, 3200) if i != 3000]
+    edges += [(i, i + 1) for i in range(0, 800, 2)] + [(1, 2), (2, 1), (4, 4), (1399, 2800)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    want = {i: i - i % 2 for i in range(3, 801) if i < 800} | {0: 0, 1: 0, 2: 0, 3: 0}
+    want |= {i: 1000 for i in [*range(1000, 1400), *range(2800, 3200), 5000]}
+    assert got == want
+
+
+def test_components_without_links(spark):
+    assert connected_components(spark.createDataFrame([(None, 1), (2, 2)], "src long, dst long")).collect() == []
