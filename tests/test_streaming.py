@@ -85,3 +85,13 @@ def window_bounds(events):
             best = r.voted_at if best is None or r.voted_at > best else best
         i = j
     return lower, upper
+
+
+def test_dedup_state_is_released(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in range(3):
+        make_votes(spark, 100, offset=100 * part).write.parquet(f"{run}/landing/{part}")
+        out = SV.store_votes_once(spark, f"{run}/landing/*/*.parquet", f"{run}/out", f"{run}/ckpt")
+    assert out.count() == out.select("vote_id").distinct().count() == 303
+    # 100 votes arrive in about 12 hours; only the last hour's are remembered.
+    assert spark.read.format("statestore").load(f"{run}/ckpt").count() < 20

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textlab.functions.time import MICROS_PER_DAY, utc_midnight_micros
+from textlab.operators.joins import salted_join
 from textlab.operators.votes import VOTING_DAYS
+from textlab.session import write_table
 
 VOTE_SCHEMA = T.StructType([
     T.StructField("vote_id", T.LongType()),
@@ -20,6 +22,9 @@ VOTE_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+# The earliest eligible event of each voter on a petition, as each micro-batch stores it.
+FIRSTS_SCHEMA = "article_id long, voter_key string, first struct<voted_at: timestamp, vote_id: long>"
+
 
 def read_vote_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The vote log as a stream of Parquet files arriving below ``source``."""
@@ -36,15 +41,18 @@ def _run(query) -> None:
 
 
 def store_votes_once(spark: SparkSession, source: str, output: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, disorder: str = "1 hour") -> DataFrame:
     """Append every distinct ``vote_id`` exactly once to a Parquet table at ``output``.
 
     Repeated deliveries are dropped by keyed streaming state, which lives in the
     checkpoint with the source progress; the file sink's commit log makes the output
     exactly-once across restarts. Processes what has arrived, then returns the table.
+
+    Repeats carry the same ``received_at``, and the log arrives in that order, give or take
+    ``disorder``. So the state only holds events received that short a time before the newest.
     """
     stream = read_vote_stream(spark, source, max_files_per_trigger)
-    q = (stream.dropDuplicates(["vote_id"])
+    q = (stream.withWatermark("received_at", disorder).dropDuplicates(["vote_id", "received_at"])
                .writeStream.format("parquet").option("path", output)
                .option("checkpointLocation", checkpoint).outputMode("append")
                .trigger(availableNow=True).start())
@@ -59,7 +67,9 @@ def hourly_windows(spark: SparkSession, source: str, output: str, checkpoint: st
     The watermark trails the largest event time seen by ``lateness``; events older than
     it are dropped and windows behind it are emitted and their state released.
     """
-    stream = read_vote_stream(spark, source, max_files_per_trigger).withWatermark("voted_at", lateness)
+    # Events exactly at the watermark are dropped too, hence the extra millisecond.
+    stream = (read_vote_stream(spark, source, max_files_per_trigger)
+              .withWatermark("voted_at", f"{lateness} 1 millisecond"))
     counts = (stream.dropDuplicates(["vote_id", "voted_at"])
                     .groupBy("article_id", F.window("voted_at", "1 hour").alias("w"))
                     .agg(F.count(F.lit(1)).alias("votes"))
@@ -68,12 +78,13 @@ def hourly_windows(spark: SparkSession, source: str, output: str, checkpoint: st
                .option("checkpointLocation", checkpoint).outputMode("append")
                .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(output)
+    return spark.read.schema(counts.schema).parquet(output)
 
 
 def _eligible(batch: DataFrame, petitions: DataFrame, voting_days: int) -> DataFrame:
     """Events on a known petition, inside its voting window, with a voter."""
-    j = batch.join(petitions.select("article_id", "start"), "article_id")
+    # One petition may hold a large share of a batch.
+    j = salted_join(batch, petitions.select("article_id", "start"), "article_id", "inner", salt=F.xxhash64("vote_id"))
     t = F.unix_micros("voted_at")
     open_at = utc_midnight_micros(F.col("start"))
     return j.filter((t >= open_at) & (t < open_at + F.lit(voting_days * MICROS_PER_DAY))
@@ -88,7 +99,7 @@ def tally_valid_votes(spark: SparkSession, source: str, petitions: DataFrame, st
     micro-batch stores, per (petition, voter), the earliest eligible event it saw, in a
     new folder per batch attempt; a minimum does not care about arrival order, repeats
     or replays, so late events still count and a retried batch changes nothing. The
-    tally is the per-petition summary of those minima.
+    tally is the per-petition summary of those minima, written as a table after each run.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         firsts = (_eligible(batch, petitions, voting_days)
@@ -100,11 +111,11 @@ def tally_valid_votes(spark: SparkSession, source: str, petitions: DataFrame, st
          .writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
-    return tally_from_store(spark, store)
+    return write_table(tally_from_store(spark, store), "vote-tally")
 
 
 def tally_from_store(spark: SparkSession, store: str) -> DataFrame:
-    firsts = spark.read.parquet(f"{store}/firsts")
+    firsts = spark.read.schema(FIRSTS_SCHEMA).parquet(f"{store}/firsts")
     per_voter = firsts.groupBy("article_id", "voter_key").agg(F.min("first").alias("first"))
     return per_voter.groupBy("article_id").agg(
         F.count(F.lit(1)).alias("valid_votes"),
