@@ -57,6 +57,17 @@ def test_top_neighbours_matches_brute_force(spark, k_postings):
         assert all(s == pytest.approx(e) for (_, s), (_, e) in zip(mine, exp))
 
 
+def test_neighbours_among_many_equal_vectors(spark):
+    # A third of the documents have the same made-up vector, and pairs share another.
+    rows = [(d, 1, 1.0) for d in range(0, 60, 3)]
+    rows += [(d, t, w) for d in range(1, 60, 3) for t, w in ((1, 0.6), (2 + d // 6, 0.8))]
+    got = {}
+    for r in top_neighbours(spark.createDataFrame(rows, "doc long, term int, weight double"), 5, 4).collect():
+        got.setdefault(r.doc, []).append((r.rank, r.other))
+    for doc, expected in brute_top(rows, 5).items():
+        assert sorted(got[doc]) == [(i + 1, other) for i, (other, _) in enumerate(expected)], doc
+
+
 def test_similarity_is_symmetric(spark):
     rows = unit_rows(random.Random(3), 40, 6, hot_term=1)
     df = spark.createDataFrame(rows, "doc long, term int, weight double")

@@ -4,19 +4,24 @@ Candidates for a document come from the ``k_postings`` heaviest entries of each
 terms. A document's other neighbours can only reach
 ``U(a) = sum_t w(a, t) * w_out(t)``, where ``w_out(t)`` is the heaviest weight left out
 of term ``t``'s candidate list. When the ``top``-th candidate similarity beats that
-bound, the candidates are provably the answer; only the remaining documents are
-compared with every document sharing a term. Similarities are summed in term order,
-so ``sim(a, b)`` and ``sim(b, a)`` are the same number.
+bound, the candidates are provably the answer. The remaining documents are compared
+with every document sharing one of their heaviest terms: as vectors have unit length,
+documents that share only the others can't be more similar than the length of that rest.
+Equal vectors are searched once. Similarities are summed in term order, so ``sim(a, b)``
+and ``sim(b, a)`` are the same number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlab.operators.joins import salted_join
 from textlab.operators.ranking import top_k_per_group
+from textlab.session import write_table
 
 EPS = 1e-12
+SLACK = 1e-9  # covers the rounding of lengths and similarities
 
 
 def _pair_similarities(pairs: DataFrame, postings: DataFrame) -> DataFrame:
@@ -47,6 +52,34 @@ def top_neighbours(postings: DataFrame, top: int = 5, k_postings: int = 64) -> D
     ``postings`` holds ``doc, term, weight`` with unit-length rows. Returns
     ``doc, rank, other, sim``; documents without any neighbour above 1e-12 have no rows.
     """
+    entries = F.array_sort(F.collect_list(F.struct("term", "weight")))
+    vectors = write_table(postings.groupBy("doc").agg(entries.alias("_v")).select(
+        "doc", F.md5(F.col("_v").cast("string")).alias("vector"),
+        F.aggregate("_v", F.lit(0.0), lambda acc, x: acc + x["weight"] * x["weight"]).alias("own")), "vectors")
+    # The smallest ids of each vector are all that can rank among anyone's neighbours.
+    copies = write_table(top_k_per_group(vectors, ["vector"], [F.asc("doc")], top + 1, "_c", salt_col=F.xxhash64("doc")),
+                         "vector-copies")
+    firsts = copies.filter("_c = 1").select("vector", F.col("doc").alias("first"))
+    named = copies.join(firsts, "vector").select("first", F.col("doc").alias("copy"), "own")
+    distinct = write_table(postings.join(firsts.select(F.col("first").alias("doc")), "doc", "left_semi"),
+                           "distinct-postings")
+    found = write_table(_distinct_neighbours(distinct, top, k_postings), "vector-neighbours")
+    others = (found.join(named, F.col("other") == F.col("first"))
+                   .select("doc", F.col("copy").alias("other"), "sim")
+                   .unionByName(named.select(F.col("first").alias("doc"), F.col("copy").alias("other"),
+                                             F.col("own").alias("sim"))))
+    # One more than wanted, as a document isn't its own neighbour.
+    lists = (_ranked(others, top + 1).groupBy(F.col("doc").alias("first"))
+             .agg(F.array_sort(F.collect_list(F.struct("rank", "other", "sim"))).alias("near"))
+             .join(firsts, "first").select("vector", "near"))
+    near = salted_join(vectors.select("doc", "vector"), lists, "vector", "inner", salt=F.xxhash64("doc"))
+    mine = F.slice(F.filter("near", lambda x: x["other"] != F.col("doc")), 1, top)
+    return (near.select("doc", F.posexplode(mine).alias("pos", "x"))
+                .select("doc", (F.col("pos") + 1).alias("rank"), F.col("x.other").alias("other"), F.col("x.sim").alias("sim")))
+
+
+def _distinct_neighbours(postings: DataFrame, top: int, k_postings: int) -> DataFrame:
+    """``doc, rank, other, sim`` for postings without equal vectors."""
     heads = top_k_per_group(postings, ["term"], [F.desc("weight"), F.asc("doc")], k_postings + 1,
                             "_r", salt_col=F.xxhash64("doc"))
     w_out = (heads.filter(F.col("_r") == k_postings + 1)
@@ -61,9 +94,13 @@ def top_neighbours(postings: DataFrame, top: int = 5, k_postings: int = 64) -> D
     settled = (bound.join(fifth, "doc", "left")
                     .withColumn("_ok", (F.col("u") <= F.lit(EPS))
                                 | (F.col("low").isNotNull() & (F.col("u") < F.col("low") - F.lit(EPS)))))
-    open_docs = settled.filter(~F.col("_ok")).select("doc")
-    # Documents the bound cannot settle: compare with every document sharing a term.
-    full_dir = (postings.join(open_docs, "doc").select("doc", "term")
+    unsettled = settled.filter(~F.col("_ok")).select("doc", F.coalesce("low", F.lit(0.0)).alias("low"))
+    open_docs = unsettled.select("doc")
+    # The length of what remains of a document from each term on, heaviest terms first.
+    lighter = Window.partitionBy("doc").orderBy("weight", F.desc("term")).rowsBetween(Window.unboundedPreceding, 0)
+    rest = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(lighter))
+    full_dir = (postings.join(unsettled, "doc").withColumn("rest", rest)
+                        .filter(F.col("rest") >= F.col("low") - F.lit(SLACK)).select("doc", "term")
                         .join(postings.select(F.col("doc").alias("other"), "term"), "term")
                         .filter(F.col("doc") != F.col("other")).select("doc", "other"))
     full = _pair_similarities(_canonical(full_dir), postings).join(open_docs, "doc")
