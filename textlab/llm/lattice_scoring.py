@@ -27,7 +27,7 @@ from textlab.llm.words import each
 from textlab.session import write_table
 
 BLOCK_BYTES = 16 << 20  # text indexed together
-WARM_UPS = 2  # rounds of expectation-maximisation before the one over all words
+FITS = 3  # rounds of expectation-maximisation over the training words
 END_SHARE = 0.01  # share of the end of a text among unseen tokens
 SMALLEST = 0.01  # expected count that every piece has at least
 
@@ -41,48 +41,53 @@ class Lattice:
         self._arcs: dict[bytes, float | None] = {p[i:]: None for p in pieces for i in range(len(p))}
         self._arcs.update(pieces)
         self._text, self._forward = b"", [0.0]
+        #: For each end: the pieces that end there as ``(start, piece, share of the weight)``.
+        self._endings: list[list[tuple[int, bytes, float]]] = [[]]
 
     def log_probability(self, word: bytes) -> float:
         """Natural log of the summed weight of all cuts of ``word``."""
-        text, last, forward, arcs = b" " + word, self._text, self._forward, self._arcs
+        text, last, forward, arcs, endings = b" " + word, self._text, self._forward, self._arcs, self._endings
         same, most = 0, min(len(text), len(last))
         while same < most and text[same] == last[same]:
             same += 1
-        del forward[same + 1:]
+        del forward[same + 1:], endings[same + 1:]
         for end in range(same + 1, len(text) + 1):
-            terms = []
+            terms, found = [], []
             for start in range(end - 1, -1, -1):
+                piece = text[start:end]
                 try:
-                    score = arcs[text[start:end]]
+                    score = arcs[piece]
                 except KeyError:
                     break
                 if score is not None:
                     terms.append(forward[start] + score)
+                    found.append((start, piece))
+            if len(terms) == 1:
+                forward.append(terms[0])
+                endings.append([(*found[0], 1.0)])
+                continue
             top = max(terms)
-            forward.append(top if len(terms) == 1 else top + math.log(sum([math.exp(t - top) for t in terms])))
+            weights = [math.exp(t - top) for t in terms]
+            total = sum(weights)
+            forward.append(top + math.log(total))
+            endings.append([(start, piece, w / total) for (start, piece), w in zip(found, weights)])
         self._text = text
         return forward[-1]
 
     def add_expected(self, word: bytes, counts: dict[bytes, float]) -> None:
         """Adds how often each piece is expected in ``word`` to ``counts``."""
         self.log_probability(word)
-        text, forward, arcs = self._text, self._forward, self._arcs
-        passing = [0.0] * len(forward)  # probability that a cut falls here
+        endings = self._endings
+        passing = [0.0] * len(endings)  # probability that a cut falls here
         passing[-1] = 1.0
-        for end in range(len(text), 0, -1):
+        for end in range(len(endings) - 1, 0, -1):
             weight = passing[end]
-            if weight < 1e-3:  # hardly ever cut here
+            if weight < 1e-9:
                 continue
-            for start in range(end - 1, -1, -1):
-                piece = text[start:end]
-                try:
-                    score = arcs[piece]
-                except KeyError:
-                    break
-                if score is not None:
-                    share = weight * math.exp(forward[start] + score - forward[end])
-                    passing[start] += share
-                    counts[piece] += share
+            for start, piece, share in endings[end]:
+                share *= weight
+                passing[start] += share
+                counts[piece] += share
 
 
 def starting_pieces(tokenizer_dir: str) -> dict[bytes, float]:
@@ -146,18 +151,14 @@ def index_words(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     return source.mapInArrow(run, "block long, doc_id long, held_out boolean, ids binary, nth int, word binary, n long")
 
 
-def fit_pieces(words: DataFrame, types: int, tokenizer_dir: str, rounds: int = WARM_UPS,
-               warm_up_words: int = 100_000) -> dict[bytes, float]:
-    """Piece log probabilities that make the ``types`` distinct training words in ``word`` likely.
+def fit_pieces(words: DataFrame, tokenizer_dir: str, rounds: int = FITS) -> dict[bytes, float]:
+    """Piece log probabilities that make the distinct training words in ``word`` likely.
 
-    They come from the expected counts over all words. These in turn need probabilities to start
-    from, which ``rounds`` rounds over about ``warm_up_words`` words picked by hash improve first.
+    Every round reads all words, so a piece found in a few of them only keeps its expected count.
     Only expected counts by piece, at most the vocabulary, reach the driver.
     """
     pieces = starting_pieces(tokenizer_dir)
-    share = int(min(1.0, warm_up_words / max(types, 1)) * (1 << 20))
-    some = words.filter(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share)
-    for part in [some] * rounds + [words]:
+    for _ in range(rounds):
         def expect(batches: Iterator[pa.RecordBatch], pieces=pieces) -> Iterator[pa.RecordBatch]:
             lattice, counts = Lattice(pieces), defaultdict(float)
             for batch in batches:
@@ -166,7 +167,7 @@ def fit_pieces(words: DataFrame, types: int, tokenizer_dir: str, rounds: int = W
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()),
                                               pa.array(list(counts.values()), pa.float64())], ["piece", "n"])
 
-        counted = part.select("word").mapInArrow(expect, "piece binary, n double").groupBy("piece").agg(F.sum("n").alias("n"))
+        counted = words.select("word").mapInArrow(expect, "piece binary, n double").groupBy("piece").agg(F.sum("n").alias("n"))
         counts = {bytes(r["piece"]): r["n"] for r in counted.collect()}
         weights = {piece: max(counts.get(piece, 0.0), SMALLEST) for piece in pieces}
         total = math.log(sum(weights.values()))
@@ -193,7 +194,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str, key: str
     total, types = seen[0] + ends, seen[1] + (ends > 0)
     # Words seen once tell how much of new text is unseen.
     unseen = min(max(seen[2], 1) / max(total, 1), 0.5) if total else 1.0
-    pieces = fit_pieces(words.filter("n > 0"), seen[1], tokenizer_dir)
+    pieces = fit_pieces(words.filter("n > 0"), tokenizer_dir)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, novel = Lattice(pieces), math.log10(unseen * (1 - END_SHARE))
