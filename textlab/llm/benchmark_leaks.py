@@ -14,7 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import repeat
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlab.llm.words import each, plain_words
+from textlab.session import write_table
 
 BITS, BLOCK = 64, 16
 RADIUS = 15  # so one of the four blocks differs in three bits at most
@@ -55,7 +56,9 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
 class LeakIndex:
     """The benchmark's items with their shingles, fingerprints and block index."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle: int = 5, similarity: float = 0.8, radius: int = RADIUS):
+    def __init__(self, items: list[tuple[int, str]], lengths: tuple[int, ...] = (), shingle: int = 5,
+                 similarity: float = 0.8, radius: int = RADIUS):
+        """``lengths``: further stretches to compare the items with, in words."""
         self.shingle, self.similarity, self.radius = shingle, similarity, radius
         self.ids, self.sizes, self.counts, prints = [], [], [], []
         self.vocabulary: dict[bytes, int] = {}
@@ -75,7 +78,10 @@ class LeakIndex:
         self.low_bits = np.zeros(1 << max(16, len(self.known).bit_length() + 4), bool)
         self.low_bits[(self.known & np.uint64(len(self.low_bits) - 1)).astype(np.int64)] = True
         #: Shingles in a stretch of each item length; items shorter than a shingle are one.
-        self.widths = np.unique([max(1, n - shingle + 1) for n in self.sizes]) if self.ids else np.zeros(0, int)
+        own = np.unique(self.totals)
+        more = np.unique([max(1, n - shingle + 1) for n in lengths]).astype(np.int64)
+        close = np.minimum(more[:, None], own) >= similarity * np.maximum(more[:, None], own)
+        self.widths = np.union1d(own, more[close.any(axis=1)])
         self.short = sorted({n for n in self.sizes if n < shingle})
         near = np.flatnonzero(np.bitwise_count(np.arange(1 << BLOCK)) <= radius // (BITS // BLOCK)).astype(np.uint64)
         # For each block: the items of every value within the block's share of the radius, by value.
@@ -156,33 +162,61 @@ class LeakIndex:
 
 
 @lru_cache(maxsize=1)
-def _leak_index(items: tuple[tuple[int, str], ...], shingle: int, similarity: float) -> LeakIndex:
+def _leak_index(items: tuple[tuple[int, str], ...], lengths: tuple[int, ...], shingle: int,
+                similarity: float) -> LeakIndex:
     """One index per process, however many tasks it runs."""
-    return LeakIndex(items, shingle, similarity)
+    return LeakIndex(items, lengths, shingle, similarity)
+
+
+def _item_lengths(benchmark: DataFrame) -> tuple[int, ...]:
+    """The distinct numbers of words in the benchmark's items."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = {len(plain_words((text or "").lower().encode())) for text in each(batch.column(0))} - {0}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(lengths), pa.int64())], ["n"])
+
+    return tuple(sorted(r["n"] for r in benchmark.select("text").mapInArrow(count, "n long").distinct().collect()))
+
+
+def _slices(benchmark: DataFrame, max_items: int, max_chars: int) -> Iterator[tuple[tuple[int, str], ...]]:
+    """The benchmark's items in slices of bounded size; rows with the same id stay together."""
+    part, chars = [], 0
+    for item, text in benchmark.select("item_id", "text").orderBy("item_id").toLocalIterator():
+        size = len(text or "")
+        if part and item != part[-1][0] and (len(part) >= max_items or chars + size > max_chars):
+            yield tuple(part)
+            part, chars = [], 0
+        part.append((item, text))
+        chars += size
+    yield tuple(part)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: float = 0.8,
-                    key: str = "doc_id", text: str = "text", max_items: int = 10_000) -> DataFrame:
+                    key: str = "doc_id", text: str = "text", max_items: int = 10_000,
+                    max_chars: int = 4_000_000) -> DataFrame:
     """``doc_id, item_id, similarity, first_word`` for every benchmark item found in a document.
 
     Similarity is the weighted Jaccard similarity of word shingles between the item and the best
     stretch of its length; case and punctuation don't count. Null and empty texts hold nothing. The
-    benchmark is sent to every task, so it may have ``max_items`` items at most; check a larger one in
-    parts.
+    benchmark is sent to every task in slices of about ``max_items`` items and ``max_chars`` characters
+    at most, and the documents are read once for each.
     """
-    items = tuple((r[0], r[1]) for r in benchmark.select("item_id", "text").limit(max_items + 1).collect())
-    if len(items) > max_items:
-        raise ValueError(f"the benchmark has more than {max_items} items; check it in parts")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _leak_index(items, shingle, similarity)
-        for batch in batches:
-            rows = [(doc, item, *best) for doc, body in zip(each(batch.column(0)), each(batch.column(1)))
-                    if body and index.ids for item, best in index.leaks(body).items()]
-            columns = list(zip(*rows)) or [[]] * 4
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             ["doc_id", "item_id", "similarity", "first_word"])
-
+    lengths = _item_lengths(benchmark)  # of all items, so that the slices don't change what is found
     source = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return source.mapInArrow(run, "doc_id long, item_id long, similarity double, first_word long")
+
+    def find(items: tuple[tuple[int, str], ...]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = _leak_index(items, lengths, shingle, similarity)
+            for batch in batches:
+                rows = [(doc, item, *best) for doc, body in zip(each(batch.column(0)), each(batch.column(1)))
+                        if body and index.ids for item, best in index.leaks(body).items()]
+                columns = list(zip(*rows)) or [[]] * 4
+                types = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                                 ["doc_id", "item_id", "similarity", "first_word"])
+
+        return source.mapInArrow(run, "doc_id long, item_id long, similarity double, first_word long")
+
+    # Written one by one, so that only one slice is held at a time.
+    return reduce(DataFrame.union, [write_table(find(items), "benchmark-leaks")
+                                    for items in _slices(benchmark, max_items, max_chars)])
