@@ -132,7 +132,11 @@ class LeakIndex:
             reach = int(max(widths))
             for group in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
                 low, high = max(0, int(group[0]) - reach + 1), min(len(hashes), int(group[-1]) + reach)
-                self._search(hashes[low:high], low, widths, found)
+                near = words[low:high + size - 1].copy()
+                # Unknown words need their own hashes here: equal ones would all push a fingerprint the same way.
+                unknown = np.flatnonzero(near == 0)
+                near[unknown] = [_word_hash(tokens[low + i]) for i in unknown.tolist()]
+                self._search(_shingles(near, size), low, widths, found)
         return found
 
     def _search(self, hashes: np.ndarray, low: int, widths, found: dict) -> None:
