@@ -26,7 +26,7 @@ from textlab.session import write_table
 
 BUCKETS = 1 << 18
 PRIOR = 3.0  # documents added to every bucket on both sides, so rare n-grams say little
-SLACK = 1.0  # log ratios up to this size count as none
+SLACK = 0.7  # log ratios up to this size count as none; with PRIOR, best on held-out labelled documents
 SHARPNESS = 4.0  # how much more the log weight counts than the noise
 
 LONGEST_RUN = 8  # repeats of a word told apart
