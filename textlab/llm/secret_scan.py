@@ -26,13 +26,16 @@ KEY_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 #: Lowest entropy in bits per character that counts as random, for the first class that fits.
-CLASSES = ((r"\A[0-9A-Fa-f-]+\z", 3.0), (r"\A[A-Za-z0-9]+\z", 3.7), (r"", 3.8))
+CLASSES = ((r"\A[0-9A-Fa-f-]+\z", 3.0), (r"\A[A-Za-z]+\z", 3.3), (r"\A[A-Za-z0-9]+\z", 3.7), (r"", 3.8))
+#: What words hardly ever have: a capital inside, five consonants in a row, or pairs such as "qx" and "vt".
+UNLIKE_WORDS = (r"[a-z][A-Z](?![a-z]{2}|[A-Z]+(?![A-Za-z]))|"
+                r"(?i:(?>sch|ch|ck|th|hr|ts|[b-df-hj-np-tv-xz]){5}|q[a-km-tv-z]|[jv][b-df-hjkmnp-qs-tv-xz])")
 ALLOWED = (
     r"(?i)\A[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}\z",  # UUID
     r"(?i)example|sample|dummy|placeholder|changeme|your[_-]",
     r"\Asha(1|256|384|512)-",  # published checksums
     r"\A[0-9_=+/-]+\z",  # dates, telephone numbers and rulers
-    r"\A[^0-9]*+\z",  # words, paths and names
+    rf"\A(?!.*(?:{UNLIKE_WORDS}))[^0-9]*+\z",  # words, paths and names
 )
 
 
@@ -64,14 +67,15 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     def weighed(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
-    def place(i: Column) -> Column:
-        return F.instr(F.lit(KEY_CHARS), F.substring(value, i, F.lit(1))) - 1
-
-    start = F.struct(F.array_repeat(F.lit(0), len(KEY_CHARS)).alias("counts"), F.lit(0.0).alias("sum"),
+    # Every character's place in KEY_CHARS beside that of the one it pushes out, so long strings take linear time.
+    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(KEY_CHARS), c) - 1)
+    pushed = F.slice(F.concat(F.array_repeat(F.lit(-1), window), places), F.lit(1), F.size(places))
+    steps = F.zip_with(places, pushed, lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves")))
+    start = F.struct(F.lit(0).alias("n"), F.array_repeat(F.lit(0), len(KEY_CHARS)).alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(0.0).alias("least"))
 
-    def slide(state: Column, i: Column) -> Column:
-        enters, leaves = place(i), F.when(i > window, place(i - window)).otherwise(-1)
+    def slide(state: Column, step: Column) -> Column:
+        i, enters, leaves = state["n"] + 1, step["enters"], step["leaves"]
         entering, leaving = F.get(state["counts"], enters), F.get(state["counts"], leaves)
         # The same character entering and leaving changes nothing.
         total = F.when(enters == leaves, state["sum"]).otherwise(
@@ -79,9 +83,8 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
             + F.when(leaves >= 0, weighed(leaving - 1) - weighed(leaving)).otherwise(0.0))
         counts = F.transform(state["counts"], lambda c, k: c + (k == enters).cast("int") - (k == leaves).cast("int"))
         least = F.when(i == window, total).when(i > window, F.least(state["least"], total)).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("sum"), least.alias("least"))
+        return F.struct(i.alias("n"), counts.alias("counts"), total.alias("sum"), least.alias("least"))
 
-    steps = F.sequence(F.lit(1), F.char_length(value))
     return F.aggregate(steps, start, slide, lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
 
 
