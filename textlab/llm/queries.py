@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlab.llm import (benchmark_leaks, language_id, lattice_scoring, line_dedup, piece_counts, quality_sampling,
-                         secret_scan, sequence_packing, simhash_groups, vector_links)
+                         secret_scan, sequence_packing, simhash_groups, vector_links, winnowing)
+from textlab.llm.next_row import with_next_row
 from textlab.sources.tables import read_table
 
 
@@ -86,3 +87,29 @@ def text_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of 2,048."""
     return sequence_packing.packed_sequences(read_table(spark, data_dir, "documents"), tokenizer_dir())
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every text and of the same text with its second half overwritten by the next document.
+
+    The likenesses show how well a fingerprint recognises a half-changed text among others.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_next_row(docs, "doc_id", {"body": F.col("text"), "marks": winnowing.winnow(F.col("text"))}, ["text"])
+    length = F.char_length("body").cast("int")
+    taken = F.least(F.floor(length / 2), F.char_length("next.body")).cast("int")
+    kept = (length - F.floor(length / 2)).cast("int")
+    edited = F.concat(F.substring("body", F.lit(1), F.col("kept")), F.substring("next.body", F.lit(1), F.col("taken")))
+    both = pairs.withColumns({"kept": kept, "taken": taken}).withColumn("edited", edited)
+    both = both.withColumns({
+        "grams": F.transform("marks", lambda m: m["gram"]),
+        "next_grams": F.transform("next.marks", lambda m: m["gram"]),
+        "edited_grams": winnowing.spliced(F.col("edited"), F.col("kept"), F.col("taken"), F.col("marks"),
+                                          F.col("next.marks"))})
+    own = winnowing.hashes(F.col("grams"))
+    return both.select("doc_id", F.char_length("body").cast("long").alias("n_chars"),
+                       F.sha2("edited", 256).alias("edited_sha256"),
+                       winnowing.as_text(F.col("grams")).alias("fingerprint"),
+                       winnowing.as_text(F.col("edited_grams")).alias("edited_fingerprint"),
+                       winnowing.likeness(own, winnowing.hashes(F.col("edited_grams"))).alias("near_edited"),
+                       winnowing.likeness(own, winnowing.hashes(F.col("next_grams"))).alias("near_next"))
