@@ -44,7 +44,7 @@ def jaccard(a, b):
 
 
 def shown(marks):
-    return " ".join(f"{at:x}:{value:x}" for at, value in sorted(marks.items()))
+    return " ".join(f"{(at << 32) + value:X}" for at, value in sorted(marks.items()))
 
 
 def check_fingerprints(spark, folder):

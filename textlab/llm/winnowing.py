@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 GRAM, WINDOW = 16, 32
 PRIME = 1_073_741_789  # below 2**30, so that a sum of four products fits into a long
 BASE = 8191
-BITS = 31  # of a packed position and hash that belong to the hash
-PLACES = 1 << 20  # positions told apart within one piece of a text
+BITS = 32  # of a packed position and hash that belong to the hash: the last eight hexadecimal digits
+PLACE_BITS = 20  # for the position within a piece of a text
+PLACES = 1 << PLACE_BITS
 PIECE = 1 << 16  # windows of a text hashed at once; bounds the memory for very long texts
 
 
@@ -32,7 +33,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _gram_hashes(text: Column, gram: int) -> Column:
-    """The rolling hash of every ``gram`` characters in a row, packed above its position from the end.
+    """``hash * PLACES - position`` for the rolling hash of every ``gram`` characters in a row.
 
     Hashes of longer runs are put together from those of their parts: runs of four, then of sixteen
     and so on, so neighbouring grams share their work.
@@ -46,13 +47,14 @@ def _gram_hashes(text: Column, gram: int) -> Column:
 
 def _longer_hashes(known: Column, size: int, parts: int, last: bool) -> Column:
     """Hashes of runs of ``parts * size`` characters from those of ``size``."""
-    factors = [pow(BASE, size * (parts - 1 - i), PRIME) for i in range(parts)]
+    factors = [pow(BASE, size * (parts - 1 - i), PRIME) for i in range(parts - 1)]
 
     def roll(first: Column, at: Column) -> Column:
         total = first * factors[0]
-        for i in range(1, parts):
-            total = total + F.get(known, at + i * size) * factors[i]
-        return total % PRIME * PLACES + (PLACES - 1 - at) if last else total % PRIME
+        for i, factor in enumerate(factors[1:], 1):
+            total = total + F.get(known, at + i * size) * factor
+        total = (total + F.get(known, at + (parts - 1) * size)) % PRIME
+        return total * PLACES - at if last else total
 
     return F.transform(known, roll)
 
@@ -77,7 +79,7 @@ def _winnow_piece(text: Column, offset: Column, gram: int, window: int) -> Colum
     chosen = F.array_distinct(F.slice(_window_minima(_gram_hashes(padded, gram), window), F.lit(1), full))
 
     def place(packed: Column) -> Column:
-        return PLACES - 1 - packed % PLACES
+        return F.pmod(-packed, F.lit(PLACES))
 
     def entry(known: Column) -> Column:
         def build(packed: Column, i: Column) -> Column:
@@ -86,7 +88,7 @@ def _winnow_piece(text: Column, offset: Column, gram: int, window: int) -> Colum
             first = F.when(i == 0, 0).when(packed < before, F.greatest(place(packed) - window + 1, F.lit(0))) \
                      .otherwise(place(before) + 1)
             where = (offset + place(packed)).cast("long")
-            return F.struct((where * (1 << BITS) + F.floor(packed / PLACES)).alias("gram"),
+            return F.struct((where * (1 << BITS) + F.shiftright(packed + PLACES - 1, PLACE_BITS)).alias("gram"),
                             (offset + first + guarantee(gram, window)).cast("int").alias("end"))
         return F.transform(known, build)
 
@@ -128,9 +130,8 @@ def hashes(grams: Column) -> Column:
 
 
 def as_text(grams: Column) -> Column:
-    """A fingerprint as ``position:hash`` in hexadecimal digits, joined by spaces."""
-    return F.array_join(F.transform(grams, lambda g: F.concat_ws(
-        ":", F.lower(F.hex(F.shiftright(g, BITS))), F.lower(F.hex(g.bitwiseAND((1 << BITS) - 1))))), " ")
+    """The grams of a fingerprint in hexadecimal, joined by spaces: a position, then eight digits of hash."""
+    return F.array_join(F.transform(grams, F.hex), " ")
 
 
 def likeness(own: Column, other: Column) -> Column:
