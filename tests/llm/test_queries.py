@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import zlib
+from collections import Counter
 
 import pytest
 
 from tests.llm.conftest import ODD_TEXTS
+from tests.llm.test_duplicates import lower
+from tests.llm.test_spelling_variants import slow_variants
 from tests.llm.test_winnowing import slow_winnow
 from textlab.llm import queries, winnowing
 
@@ -75,3 +80,26 @@ def test_fingerprints_of_half_copied_texts(spark, tables):
     base = "".join(rng.choice("abcde fgh\n") for _ in range(900))
     rows = [(i, base[:i * 20] + "".join(rng.choice("xyz é") for _ in range(i * 7)), None, "s", 0) for i in range(40)]
     check_fingerprints(spark, tables("documents", rows, SCHEMA))
+
+
+def check_spellings(spark, folder):
+    counts = Counter()
+    for doc, text in texts_of(spark, folder).items():
+        for run in re.findall("[A-Za-zÀ-ÿ]+", text):
+            word = lower(run)
+            checksum = zlib.crc32(f"{doc}:{word}".encode())
+            at = checksum % len(word)
+            counts[word if checksum % 31 else word[:at] + word[at + 1:]] += 1
+    expected = slow_variants({w: n for w, n in counts.items() if len(w) >= 7 and n >= 2})
+    got = {r["word"]: tuple(r)[1:] for r in queries.variant_spellings(spark, folder).collect()}
+    assert got == expected
+    return got
+
+
+def test_spellings(spark, folder, no_documents, tables):
+    check_spellings(spark, folder)
+    assert queries.variant_spellings(spark, no_documents).count() == 0
+    rng = random.Random(1)
+    words = ["Recherche", "wonderful", "WONDERFULLY", "Éléphants", "abc×def÷", "short", "gardening1gardens"]
+    rows = [(i, " ".join(rng.choices(words, k=300)), None, "s", 0) for i in range(40)]
+    assert any(form for form, *_ in check_spellings(spark, tables("documents", rows, SCHEMA)).values())

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlab.llm import (benchmark_leaks, language_id, lattice_scoring, line_dedup, piece_counts, quality_sampling,
-                         secret_scan, sequence_packing, simhash_groups, vector_links, winnowing)
+from textlab.llm import (benchmark_leaks, embedding_whitening, language_id, lattice_scoring, line_dedup, piece_counts,
+                         quality_sampling, secret_scan, sequence_packing, simhash_groups, spelling_variants, vector_links,
+                         winnowing)
 from textlab.llm.next_row import with_next_row
 from textlab.sources.tables import read_table
 
@@ -113,3 +114,22 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
                        winnowing.as_text(F.col("edited_grams")).alias("edited_fingerprint"),
                        winnowing.likeness(own, winnowing.hashes(F.col("edited_grams"))).alias("near_edited"),
                        winnowing.likeness(own, winnowing.hashes(F.col("next_grams"))).alias("near_next"))
+
+
+def variant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the documents with the common form that each is probably a misspelling of.
+
+    One run of letters in 31 loses a letter first, picked by a checksum, so that there are known errors to find.
+    """
+    words = spelling_variants.document_words(read_table(spark, data_dir, "documents"))
+    checksum = F.crc32(F.concat(F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit(":"), F.col("word")))
+    shortened = spelling_variants.without_letter(F.col("word"), (F.col("sum") % F.char_length("word")).cast("int"))
+    misspelt = words.filter(F.char_length("word") >= 7).withColumn("sum", checksum).select(
+        F.when(F.col("sum") % 31 == 0, shortened).otherwise(F.col("word")).alias("word"))
+    return spelling_variants.spelling_variants(spelling_variants.word_counts(misspelt))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen strongest components of every embedding, uncorrelated and of equal variance."""
+    grid = embedding_whitening.grid_vectors(read_table(spark, data_dir, "embeddings"))
+    return embedding_whitening.whiten(grid, embedding_whitening.fit_whitening(grid))
