@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlab.operators import votes as V
+from textlab.operators.voter_groups import voter_groups
 from textlab.plans import common
 from textlab.session import output_path
 from textlab.sources import tables
@@ -88,3 +89,8 @@ def heavy_hitter_petitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def voter_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per voter: events, petitions voted on, active days and channels used."""
     return V.voter_activity(events(spark, data_dir))
+
+
+def coordinated_voter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of voters who voted on nearly the same petitions, at least three each: a sign of coordination."""
+    return voter_groups(tables.petition_votes(spark, data_dir))
