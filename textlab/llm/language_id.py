@@ -8,7 +8,6 @@ probabilities, and the lowest probability at which predictions are still reliabl
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ GRAMS = (1, 2, 3, 4)  # bytes in an n-gram
 PART = 1 << 20  # bytes of a text hashed at once
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
 # Digits, punctuation and blanks all count as one kind of gap between words.
 GAPS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -53,7 +51,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """``language, probability, reliable``; texts without a letter are of no known language."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         total, grams = np.zeros(len(self.languages)), 0
         for buckets in gram_buckets(text):
@@ -69,9 +67,24 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], dims: int = 16, epochs: int = 30,
-          rate: float = 20.0, precision: float = 0.99, seed: int = 7) -> LanguageModel:
-    """Fits the model to n-gram shares (one row per text, summing to 1) and language numbers."""
+def gram_shares(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram buckets found in a text, and each one's share of its n-grams."""
+    counts = sum(np.bincount(b, minlength=BUCKETS) for b in gram_buckets(text))
+    found = np.flatnonzero(counts)
+    return found.astype(np.uint16), (counts[found] / counts.sum()).astype(np.float32)
+
+
+def _dense(texts: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray) -> np.ndarray:
+    """Some of the texts with one column per bucket."""
+    out = np.zeros((len(rows), BUCKETS), np.float32)
+    for row, i in zip(out, rows.tolist()):
+        row[texts[i][0]] = texts[i][1]
+    return out
+
+
+def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: list[str], dims: int = 16,
+          epochs: int = 30, rate: float = 20.0, precision: float = 0.99, seed: int = 7) -> LanguageModel:
+    """Fits the model to texts (as :func:`gram_shares` gives them) and their language numbers."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(labels))
     held, fit = order[:len(order) // 5], order[len(order) // 5:]
@@ -81,7 +94,7 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], dims: in
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for batch in np.array_split(rng.permutation(fit), max(1, len(fit) // 32)):
-            x = shares[batch]
+            x = _dense(texts, batch)
             hidden = x @ embed
             error = _softmax(hidden @ layer + bias)
             error[np.arange(len(batch)), labels[batch]] -= 1
@@ -91,7 +104,8 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], dims: in
             bias -= step * 0.01 * error.sum(axis=0)
             embed -= step * (x.T @ slope)
     check = held if len(held) >= 20 else fit  # too few rows to set any aside
-    raw, truth = shares[check] @ embed @ layer + bias, labels[check]
+    hidden = [_dense(texts, part) @ embed for part in np.array_split(check, len(check) // 256 + 1)]
+    raw, truth = np.vstack(hidden) @ layer + bias, labels[check]
     sharpness = np.geomspace(0.05, 20, 60)
     loss = [-np.log(_softmax(raw * s)[np.arange(len(truth)), truth] + 1e-12).mean() for s in sharpness]
     scale = sharpness[int(np.argmin(loss))]
@@ -117,17 +131,15 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 400, key: str =
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = []
-            for body in batch.column(1).to_pylist():
-                counts = sum(np.bincount(b, minlength=BUCKETS) for b in gram_buckets(body))
-                grams.append((counts / counts.sum()).astype(np.float32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["lang", "grams"])
-
-    rows = chosen.select("lang", "text").mapInArrow(featurise, "lang string, grams binary").collect()
-    rows.sort(key=lambda r: (r["lang"], bytes(r["grams"])))  # same model whatever order the tasks ended in
-    shares = np.stack([np.frombuffer(r["grams"], np.float32) for r in rows])
+            found = [gram_shares(body) for body in each(batch.column(1))]
+            packed = [pa.array([values[i].tobytes() for values in found], pa.binary()) for i in range(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *packed], ["lang", "buckets", "shares"])
+
+    rows = chosen.select("lang", "text").mapInArrow(featurise, "lang string, buckets binary, shares binary").collect()
+    rows.sort(key=lambda r: (r["lang"], bytes(r["buckets"]), bytes(r["shares"])))  # whatever order the tasks ended in
+    texts = [(np.frombuffer(r["buckets"], np.uint16), np.frombuffer(r["shares"], np.float32)) for r in rows]
     number = {name: i for i, name in enumerate(languages)}
-    return train(shares, np.array([number[r["lang"]] for r in rows]), languages)
+    return train(texts, np.array([number[r["lang"]] for r in rows]), languages)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text",
