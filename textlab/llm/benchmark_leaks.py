@@ -142,7 +142,8 @@ class LeakIndex:
     def _search(self, hashes: np.ndarray, low: int, widths, found: dict) -> None:
         known = np.r_[0, np.cumsum(self._known(hashes))]
         sums = np.vstack([np.zeros((1, BITS), np.int32), np.cumsum(_bits(hashes), axis=0)])
-        for width in widths:
+        # A document shorter than an item is one stretch as a whole.
+        for width in sorted({*widths, min(len(hashes), int(max(widths)))}):
             if width > len(hashes):
                 break
             # A stretch needs this many shingles of an item to be similar enough to it.
@@ -201,7 +202,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, sim
     """``doc_id, item_id, similarity, first_word`` for every benchmark item found in a document.
 
     Similarity is the weighted Jaccard similarity of word shingles between the item and the best
-    stretch of its length; case and punctuation don't count. Null and empty texts hold nothing. The
+    stretch of an item's length, or the whole document if it is shorter; of equally similar stretches the
+    shortest counts, then the one most of whose shingles some item holds. Case and punctuation don't count. Null and empty texts hold nothing. The
     benchmark is sent to every task in slices of about ``max_items`` items and ``max_chars`` characters
     at most, and the documents are read once for each.
     """
