@@ -9,6 +9,7 @@ suppresses random-looking strings that are known to be harmless.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,23 +40,49 @@ ALLOWED = (
 )
 
 
+SPAN = "struct<start:int,kind_order:int,end:int,kind:string,value:string>"
+BLOCK = 128  # numbers summed up at once, so that long lists take linear time
+
+
+def _running(numbers: Column, start: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """What ``join`` makes of the first, the first two, the first three ... of ``numbers``."""
+    def fold(first: Column, values: Column) -> Column:
+        state = F.struct(first.alias("last"), F.array().cast("array<int>").alias("all"))
+
+        def add(state: Column, value: Column) -> Column:
+            last = join(state["last"], value)
+            return F.struct(last.alias("last"), F.array_append(state["all"], last).alias("all"))
+        return F.aggregate(values, state, add, lambda state: state["all"])
+
+    def scan(numbers: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor(F.size(numbers) / BLOCK).cast("int"))
+        blocks = F.transform(places, lambda i: F.slice(numbers, i * BLOCK + 1, F.lit(BLOCK)))
+        return _let(blocks, lambda blocks: _let(
+            fold(start, F.transform(blocks, lambda block: F.aggregate(block, start, lambda a, b: join(a, b)))),
+            lambda ends: F.flatten(F.transform(
+                blocks, lambda block, i: fold(F.when(i > 0, F.get(ends, i - 1)).otherwise(start), block)))))
+
+    return _let(numbers, scan)
+
+
 def _spans(kind: str, order: int, hits: Column, values: Column, gaps: Column, shortest: int) -> Column:
     """Start and end of every hit in code points, from the texts between the hits."""
-    span = "struct<start:int,kind_order:int,end:int,kind:string,value:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    def place(found: Column) -> Column:
+        hits, lengths = found["hits"], F.zip_with(
+            F.slice(found["gaps"], F.lit(1), F.size(found["hits"])), found["hits"],
+            lambda gap, hit: F.char_length(gap) + F.char_length(hit))
+        return F.transform(_running(lengths, F.lit(0), lambda a, b: a + b), lambda end, i: F.struct(
+            (end - F.char_length(F.get(hits, i))).alias("start"), F.lit(order).alias("kind_order"), end.alias("end"),
+            F.lit(kind).alias("kind"), F.get(found["values"], i).alias("value")))
+
+    spans = _let(F.struct(hits.alias("hits"), values.alias("values"), gaps.alias("gaps")), place)
+    none = F.array().cast(f"array<{SPAN}>")
+    return F.when(F.size(hits) > 0, F.filter(spans, lambda s: F.char_length(s["value"]) >= shortest)).otherwise(none)
 
-    def add(state: Column, i: Column) -> Column:
-        begin = state["at"] + F.char_length(F.get(gaps, i))
-        end = begin + F.char_length(F.get(hits, i))
-        value = F.get(values, i)
-        found = F.struct(begin.alias("start"), F.lit(order).alias("kind_order"), end.alias("end"),
-                         F.lit(kind).alias("kind"), value.alias("value"))
-        spans = F.when(F.char_length(value) >= shortest, F.concat(state["spans"], F.array(found)))
-        return F.struct(end.alias("at"), F.coalesce(spans, state["spans"]).alias("spans"))
 
-    none = F.array().cast(f"array<{span}>")
-    return F.when(F.size(hits) > 0, F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, add,
-                                                lambda state: state["spans"])).otherwise(none)
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -96,31 +123,48 @@ def _random(value: Column, allowed: tuple[str, ...]) -> Column:
     return F.when(harmless, False).otherwise(window_entropy(value) >= threshold)
 
 
+def _merged(base: Column, entropy: Column, allowed: tuple[str, ...]) -> Column:
+    """All ``base`` spans, and the random ones of ``entropy`` that overlap none of them, sorted."""
+    far = 2**31 - 1
+
+    def choose(spans: Column) -> Column:
+        found = F.transform(spans, lambda s: F.when(s["kind"] != "entropy", s["end"]).otherwise(0))
+        behind = F.transform(F.reverse(spans), lambda s: F.when(s["kind"] != "entropy", s["start"]).otherwise(far))
+        last_end = _running(found, F.lit(0), F.greatest)
+        next_start = F.reverse(_running(behind, F.lit(far), F.least))
+        free = F.zip_with(last_end, next_start, lambda end, start: F.struct(end.alias("end"), start.alias("start")))
+        return _let(free, lambda free: F.filter(spans, lambda s, i: (s["kind"] != "entropy") | (
+            (F.get(free, i)["end"] <= s["start"]) & (F.get(free, i)["start"] >= s["end"]) & _random(s["value"], allowed))))
+
+    return F.when(F.size(entropy) > 0, _let(F.array_sort(F.concat(base, entropy)), choose)).otherwise(F.array_sort(base))
+
+
 def secret_spans(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """The rows of ``docs`` with ``secrets``: an array of ``start, kind_order, end, kind, value``, sorted.
 
     Positions count code points, the end is exclusive. Spans of kind ``entropy`` never overlap those
     that a pattern found. Null texts hold no secrets. A column ``secrets`` of ``docs`` is replaced.
     """
+    own = "_secret"  # begins the names of columns on the way
+    while any(c.lower().startswith(own) for c in docs.columns):
+        own = "_" + own
     body = F.coalesce(F.col(text), F.lit(""))
     patterns = {**PATTERNS, "entropy": (CANDIDATE, 0, WINDOW)}
-    found = docs.withColumns({f"secret_{k}_hits": F.regexp_extract_all(body, F.lit(p), F.lit(0))
+    found = docs.withColumns({f"{own}_{k}_hits": F.regexp_extract_all(body, F.lit(p), F.lit(0))
                               for k, (p, _, _) in patterns.items()})
     # Most texts hold none, and are not split.
-    found = found.withColumns({f"secret_{k}_gaps": F.when(F.size(f"secret_{k}_hits") > 0, F.split(body, p, -1))
+    found = found.withColumns({f"{own}_{k}_gaps": F.when(F.size(f"{own}_{k}_hits") > 0, F.split(body, p, -1))
                                for k, (p, _, _) in patterns.items()})
-    values = F.when(F.size("secret_assign_hits") > 0, F.regexp_extract_all(body, F.lit(ASSIGN), F.lit(2)))
-    found = found.withColumn("secret_assign_values", values)
+    values = F.when(F.size(f"{own}_assign_hits") > 0, F.regexp_extract_all(body, F.lit(ASSIGN), F.lit(2)))
+    found = found.withColumn(f"{own}_assign_values", values)
     found = found.withColumns({
-        f"secret_{k}": _spans(k, i, F.col(f"secret_{k}_hits"),
-                              F.col("secret_assign_values" if group else f"secret_{k}_hits"),
-                              F.col(f"secret_{k}_gaps"), shortest)
+        f"{own}_{k}": _spans(k, i, F.col(f"{own}_{k}_hits"),
+                             F.col(f"{own}_assign_values" if group else f"{own}_{k}_hits"),
+                             F.col(f"{own}_{k}_gaps"), shortest)
         for i, (k, (_, group, shortest)) in enumerate(patterns.items())})
-    found = found.withColumn("secret_base", F.concat(*(F.col(f"secret_{k}") for k in PATTERNS)))
-    new = F.filter("secret_entropy", lambda s: ~F.exists(
-        "secret_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & _random(s["value"], allowed))
+    base = F.concat(*(F.col(f"{own}_{k}") for k in PATTERNS))
     others = [c for c in docs.columns if c != "secrets"]
-    return found.select(*others, F.array_sort(F.concat("secret_base", new)).alias("secrets"))
+    return found.select(*others, _merged(base, F.col(f"{own}_entropy"), allowed).alias("secrets"))
 
 
 def span_list(spans: Column) -> Column:
