@@ -156,10 +156,10 @@ def spliced(text: Column, kept: Column, taken: Column, first: Column, second: Co
     seam = F.when(((taken > 0) | (kept <= reach)) & ((kept > 0) | (taken <= reach)), seam)
 
     def moved(entries: Column, by: Column) -> Column:
-        return F.transform(entries, lambda e: e["gram"] + by.cast("long") * (1 << BITS))
+        return _let(by.cast("long") * (1 << BITS), lambda by: F.transform(entries, lambda e: e["gram"] + by))
 
     def within(entries: Column, length: Column) -> Column:
-        return F.filter(entries, lambda e: e["end"] <= length)
+        return _let(length, lambda length: F.filter(entries, lambda e: e["end"] <= length))
 
     return F.array_distinct(F.concat(moved(within(first, kept), F.lit(0)), moved(winnow(seam, gram, window), start),
                                      moved(within(second, taken), kept)))
