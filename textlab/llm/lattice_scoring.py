@@ -2,8 +2,8 @@
 
 A word's probability sums over every way to cut it into pieces of an existing vocabulary, each cut
 weighing the product of its pieces' probabilities. The forward recursion adds these up in log space
-from left to right. One more arc spans the whole word, with the word's own share of the training
-text, so common words cost what they are worth and unseen ones still get their subword probability.
+from left to right. The pieces' probabilities start from the vocabulary's order and are fitted to the
+running words of the training texts by expectation-maximisation over the same lattice.
 
 Texts are indexed block by block: a block keeps its documents as word numbers and each distinct word
 once. Counting, fitting and scoring then work on distinct words, and a word as common as "the" is
@@ -28,7 +28,6 @@ from textlab.session import write_table
 
 BLOCK_BYTES = 16 << 20  # text indexed together
 FITS = 3  # rounds of expectation-maximisation over the training words
-END_SHARE = 0.01  # share of the end of a text among unseen tokens
 SMALLEST = 0.01  # expected count that every piece has at least
 
 
@@ -74,8 +73,8 @@ class Lattice:
         self._text = text
         return forward[-1]
 
-    def add_expected(self, word: bytes, counts: dict[bytes, float]) -> None:
-        """Adds how often each piece is expected in ``word`` to ``counts``."""
+    def add_expected(self, word: bytes, counts: dict[bytes, float], times: int = 1) -> None:
+        """Adds how often each piece is expected in ``times`` occurrences of ``word`` to ``counts``."""
         self.log_probability(word)
         endings = self._endings
         passing = [0.0] * len(endings)  # probability that a cut falls here
@@ -87,7 +86,7 @@ class Lattice:
             for start, piece, share in endings[end]:
                 share *= weight
                 passing[start] += share
-                counts[piece] += share
+                counts[piece] += share * times
 
 
 def starting_pieces(tokenizer_dir: str) -> dict[bytes, float]:
@@ -152,9 +151,9 @@ def index_words(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
 
 
 def fit_pieces(words: DataFrame, tokenizer_dir: str, rounds: int = FITS) -> dict[bytes, float]:
-    """Piece log probabilities that make the distinct training words in ``word`` likely.
+    """Piece log probabilities that make the training words likely, given as ``word, n``.
 
-    Every round reads all words, so a piece found in a few of them only keeps its expected count.
+    Every round reads all words, each counting as often as it occurs.
     Only expected counts by piece, at most the vocabulary, reach the driver.
     """
     pieces = starting_pieces(tokenizer_dir)
@@ -162,12 +161,12 @@ def fit_pieces(words: DataFrame, tokenizer_dir: str, rounds: int = FITS) -> dict
         def expect(batches: Iterator[pa.RecordBatch], pieces=pieces) -> Iterator[pa.RecordBatch]:
             lattice, counts = Lattice(pieces), defaultdict(float)
             for batch in batches:
-                for word in batch.column(0).to_pylist():
-                    lattice.add_expected(word, counts)
+                for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    lattice.add_expected(word, counts, n)
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()),
                                               pa.array(list(counts.values()), pa.float64())], ["piece", "n"])
 
-        counted = words.select("word").mapInArrow(expect, "piece binary, n double").groupBy("piece").agg(F.sum("n").alias("n"))
+        counted = words.select("word", "n").mapInArrow(expect, "piece binary, n double").groupBy("piece").agg(F.sum("n").alias("n"))
         counts = {bytes(r["piece"]): r["n"] for r in counted.collect()}
         weights = {piece: max(counts.get(piece, 0.0), SMALLEST) for piece in pieces}
         total = math.log(sum(weights.values()))
@@ -181,31 +180,26 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str, key: str
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``. The tokens of a
     text are its words and one end; ``n_known`` of them occur in the training texts, which hold
-    ``train_tokens``. ``score`` is the log10 probability of the text, ``base_score`` that of single
-    words with one added to every count. Null texts count as empty.
+    ``train_tokens``. ``score`` is the log10 probability of the text: of each word, summed over all its
+    cuts, and of where the text ends. ``base_score`` is that of single words with one added to every
+    count. Null texts count as empty.
     """
     indexed = write_table(index_words(docs, held_out, key, text), "indexed-texts")
     entries = indexed.filter("word is not null").select("block", "nth", "word", "n")
     texts = indexed.filter("ids is not null").select("block", "doc_id", "held_out", "ids")
     words = write_table(entries.groupBy("word").agg(F.sum("n").alias("n")).sortWithinPartitions("word"), "word-counts")
     ends = texts.filter("not held_out").count()
-    seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1)),
-                     F.count(F.when(F.col("n") == 1, 1))).first()
+    seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     total, types = seen[0] + ends, seen[1] + (ends > 0)
-    # Words seen once tell how much of new text is unseen.
-    unseen = min(max(seen[2], 1) / max(total, 1), 0.5) if total else 1.0
+    stops = (ends + 1) / (total + 2)  # probability that a text ends after any word; never 0 or 1
     pieces = fit_pieces(words.filter("n > 0"), tokenizer_dir)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, novel = Lattice(pieces), math.log10(unseen * (1 - END_SHARE))
+        lattice, goes_on = Lattice(pieces), math.log10(1 - stops)
         for batch in batches:
-            subword = np.array([lattice.log_probability(w) for w in batch.column(0).to_pylist()]) / math.log(10) + novel
-            n = batch.column(1).to_numpy()
-            with np.errstate(divide="ignore"):
-                whole = np.log10((1 - unseen) * n / max(total, 1))
-            top = np.maximum(whole, subword)
-            both = top + np.log10(10 ** (whole - top) + 10 ** (subword - top))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(both)], ["word", "n", "score"])
+            marginal = np.array([lattice.log_probability(w) for w in batch.column(0).to_pylist()], np.float64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(marginal / math.log(10) + goes_on)],
+                                             ["word", "n", "score"])
 
     # Written, so that the join below sees two plain tables and can split a word found in every block.
     scored = write_table(words.mapInArrow(score, "word binary, n long, score double"), "word-scores")
@@ -213,7 +207,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str, key: str
         F.col("block").alias("answer_block"), F.col("nth").alias("at"), "n", "score")
     low = math.log10(total + types + 1)
     end_base = math.log10(ends + 1) - low
-    end_score = math.log10((1 - unseen) * ends / max(total, 1) + unseen * END_SHARE)
+    end_score = math.log10(stops)
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         nth = answers.column("at").to_numpy()
