@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlab.operators import votes as V
+from textlab.operators.as_of import counts_as_of
+from textlab.operators.vote_pace import pace_changes
 from textlab.operators.voter_groups import voter_groups
-from textlab.plans import common
-from textlab.session import output_path
+from textlab.plans import common, exports
+from textlab.session import output_path, write_table
 from textlab.sources import tables
 
 
@@ -94,3 +96,19 @@ def voter_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def coordinated_voter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of voters who voted on nearly the same petitions, at least three each: a sign of coordination."""
     return voter_groups(tables.petition_votes(spark, data_dir))
+
+
+def vote_pace_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each petition's 30 days divided into stretches of steady voting, to date what changed its pace."""
+    return pace_changes(valid_events(spark, data_dir))
+
+
+def vote_counts_at_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes reported in each valid export record against the valid votes received by then."""
+    records = exports.csv_export_ingest(spark, data_dir).select(
+        "export_id", "record_no", "article_id", "exported_at", F.col("votes").alias("reported"))
+    received = write_table(valid_events(spark, data_dir).select("article_id", "received_at"), "valid_votes")
+    counted = counts_as_of(received, records, "article_id", "received_at", "exported_at")
+    return records.join(counted, ["article_id", "exported_at"], "left").select(
+        "export_id", "record_no", "article_id", "exported_at", "reported", "counted",
+        (F.col("reported") - F.col("counted")).alias("difference"))
