@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlab.functions.text import analyzer_words
 from textlab.operators import duplicates as D
+from textlab.operators.search import best_matches
 from textlab.operators.similarity import top_neighbours
 from textlab.plans import common
+from textlab.plans.exports import petition_upsert_from_exports
 from textlab.plans.features import prepared_docs, weights_of
 from textlab.session import write_table
 
@@ -37,3 +40,13 @@ def near_duplicate_petitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of near-duplicate petitions, labelled by their smallest id."""
     return D.clusters(_sets(spark, data_dir), "article_id", 0.8)
+
+
+def petition_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten existing petitions that match the title of each petition found only in export files best."""
+    posts = common.posts_dedup(spark, data_dir)
+    new = petition_upsert_from_exports(spark, data_dir).join(posts.select("article_id"), "article_id", "left_anti")
+    searches = new.select(F.col("article_id").alias("search_id"), analyzer_words(F.col("title")).alias("words"))
+    texts = posts.select(F.col("article_id").alias("match_id"), F.concat(
+        analyzer_words(F.col("title")), analyzer_words(F.col("content"))).alias("words"))
+    return best_matches(searches, texts).withColumnRenamed("search_id", "article_id")
