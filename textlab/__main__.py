@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import DataFrame
 
-MODULES = ["posts", "titles", "features", "evaluation", "model", "votes", "exports", "similarity"]
+MODULES = ["posts", "titles", "features", "evaluation", "model", "votes", "exports", "similarity", "topics", "forecast"]
 
 
 def jobs() -> dict:
