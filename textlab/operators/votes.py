@@ -16,6 +16,7 @@ from textlab.operators.joins import hot_keys, salted_join
 from textlab.operators.ranking import kth_smallest
 
 VOTING_DAYS = 30
+THRESHOLDS = (100, 1000, 10_000, 100_000, 200_000)  # numbers of votes that are reported when reached
 STATUS_ORDER = ("unknown_petition", "before_start", "after_end", "no_voter", "repeat_voter", "valid")
 
 
@@ -80,7 +81,7 @@ def first_day_share(valid: DataFrame) -> DataFrame:
                       (F.col("first_day") / F.col("total")).alias("share"))
 
 
-def threshold_crossings(valid: DataFrame, thresholds=(100, 1000, 10000, 100000, 200000)) -> DataFrame:
+def threshold_crossings(valid: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     """Time of the T-th valid vote of each petition for every threshold T it reached.
 
     The T-th vote in ``(voted_at, vote_id)`` order has the T-th smallest ``voted_at``

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from textlab.operators import features as FE
 from textlab.operators import model as M
 from textlab.operators import snapshots as SN
+from textlab.operators.calibration import calibrate, fit_calibration, held_out_scores, squared_errors
 from textlab.operators.splits import kfold_assign
 from textlab.plans import common
 from textlab.plans.exports import ingest
@@ -104,6 +105,21 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cross_validate(train, "fold", 5)
 
 
+def calibrated_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test petition's probability of exceeding the mean votes, fitted to scores of held-out training rows.
+
+    Writes the mean squared error of the forest's scores and of the probabilities as a one-row table.
+    """
+    model, _, vectors = train_and_persist(spark, data_dir)
+    train = write_table(kfold_assign(vectors.filter(F.col("split") == "train"), "article_id", 5, 0), "cv_training_rows")
+    calibration = fit_calibration(write_table(held_out_scores(train), "held_out_scores"))
+    scores = M.predict(model, vectors.filter(F.col("split") == "test")).select(
+        "article_id", "label", F.col("probability").alias("score"))
+    stored = write_table(calibrate(scores, calibration), "calibrated_popularity")
+    write_table(squared_errors(stored), "popularity_calibration")
+    return stored
+
+
 def forest_term_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean impurity-decrease importance of every vocabulary term in the forest."""
     model, vocab, _ = train_and_persist(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textlab.operators import posts as P
 from textlab.operators import tokens as T
 from textlab.operators import collocations as C
+from textlab.operators.issues import word_surges
 from textlab.operators.ranking import top_k_per_group
 from textlab.plans import common
 
@@ -103,3 +104,9 @@ def monthly_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return (docs_per_term.join(month_docs, "month")
                          .select("month", "token", "docs",
                                  (F.col("docs") / F.col("month_docs")).alias("share")))
+
+
+def issue_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a word suddenly fills the titles of new petitions, to name the issue behind a flood of posts."""
+    stops = common.stop_terms(spark, data_dir).filter(F.col("list_name").isin("korean", "english"))
+    return word_surges(common.posts_dedup(spark, data_dir), stops.select(F.lower("term").alias("stop")))

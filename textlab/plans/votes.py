@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlab.operators import votes as V
+from textlab.operators.active_voters import active_voters as voters_by_day
+from textlab.operators.active_voters import daily_voter_sketches
 from textlab.operators.as_of import counts_as_of
 from textlab.operators.vote_pace import pace_changes
 from textlab.operators.voter_groups import voter_groups
@@ -112,3 +114,9 @@ def vote_counts_at_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.join(counted, ["article_id", "exported_at"], "left").select(
         "export_id", "record_no", "article_id", "exported_at", "reported", "counted",
         (F.col("reported") - F.col("counted")).alias("difference"))
+
+
+def active_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different voters on each day and in the 7 and 28 days up to it, from one stored sketch per day."""
+    sketches = write_table(daily_voter_sketches(tables.petition_votes(spark, data_dir)), "daily_voters")
+    return voters_by_day(sketches)

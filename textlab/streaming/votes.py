@@ -34,7 +34,7 @@ def read_vote_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -56,7 +56,7 @@ def store_votes_once(spark: SparkSession, source: str, output: str, checkpoint:
                .writeStream.format("parquet").option("path", output)
                .option("checkpointLocation", checkpoint).outputMode("append")
                .trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
     return spark.read.schema(VOTE_SCHEMA).parquet(output)
 
 
@@ -77,7 +77,7 @@ def hourly_windows(spark: SparkSession, source: str, output: str, checkpoint: st
     q = (counts.writeStream.format("parquet").option("path", output)
                .option("checkpointLocation", checkpoint).outputMode("append")
                .trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
     return spark.read.schema(counts.schema).parquet(output)
 
 
@@ -110,7 +110,7 @@ def tally_valid_votes(spark: SparkSession, source: str, petitions: DataFrame, st
     q = (read_vote_stream(spark, source, max_files_per_trigger)
          .writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
     return write_table(tally_from_store(spark, store), "vote-tally")
 
 
