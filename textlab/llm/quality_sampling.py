@@ -2,11 +2,13 @@
 
 Two generative models over hashed word n-grams are counted: one of target text (documents labelled
 good), one of all raw text. A document's importance weight is the ratio of its probabilities under
-the two. Documents are then sampled without replacement in proportion to their weights by Gumbel
-top-k: each log weight gets Gumbel noise and the k largest sums stay.
+the two. Documents are then sampled without replacement by Gumbel top-k: each log weight, times
+``SHARPNESS``, gets Gumbel noise and the k largest sums stay. So a document is drawn in proportion to
+that power of its weight.
 
 An n-gram counts once per document, however often it occurs, so long documents weigh no more than
-short ones. Ratios near one are taken as one: they only say how common the n-gram is.
+short ones. Ratios near one are taken as one: they only say how common the n-gram is. Documents of
+equal priority at the cut all stay.
 """
 
 from __future__ import annotations
@@ -24,12 +26,15 @@ from textlab.llm.words import MARKS, each, plain_words
 from textlab.operators.ranking import kth_smallest
 from textlab.session import write_table
 
-BUCKETS = 1 << 18
-PRIOR = 3.0  # documents added to every bucket on both sides, so rare n-grams say little
+BUCKETS = 1 << 18  # for words and marks; pairs of words have as many of their own
+ALL_BUCKETS = 2 * BUCKETS
+# Documents added to every bucket on both sides, so rare n-grams say little; most pairs are rare.
+PRIOR, PAIR_PRIOR = 3.0, 8.0
 SLACK = 0.7  # log ratios up to this size count as none; with PRIOR, best on held-out labelled documents
 SHARPNESS = 4.0  # how much more the log weight counts than the noise
 
 LONGEST_RUN = 8  # repeats of a word told apart
+PAIR = np.uint64(0x9E3779B97F4A7C15)  # mixes the hashes of two neighbours
 
 
 class _Hashes(dict):
@@ -54,29 +59,31 @@ def _hashed(tokens: list[bytes]) -> np.ndarray:
 def document_buckets(text: str | None) -> np.ndarray:
     """Distinct buckets of the text's n-grams, ascending.
 
-    These are its words, where a word repeated in a row reads as the length of the run so far, and
-    single and neighbouring runs of punctuation marks.
+    These are its words, where a word repeated in a row reads as the length of the run so far, single
+    and neighbouring runs of punctuation marks, and pairs of different words next to each other.
     """
     data = (text or "").lower().encode()
     words, marks = _hashed(plain_words(data)), _hashed(MARKS.findall(data))
+    phrases = (words[:-1] * PAIR + words[1:])[words[:-1] != words[1:]]
     if len(words):
         at = np.arange(len(words))
         new = np.r_[True, words[1:] != words[:-1]]
         run = at - np.maximum.accumulate(np.where(new, at, 0))
         words = np.where(new, words, np.minimum(run, LONGEST_RUN).astype(np.uint64))
-    pairs = marks[:-1] * np.uint64(0x9E3779B97F4A7C15) + marks[1:]
-    mixed = np.concatenate([words, marks + np.uint64(1 << 32), pairs]) * np.uint64(0xD6E8FEB86659FD93)
-    buckets = (mixed >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int32)
+    mixed = np.concatenate([phrases, words, marks + np.uint64(1 << 32), marks[:-1] * PAIR + marks[1:]])
+    buckets = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int32)
+    buckets[:len(phrases)] += BUCKETS
     buckets.sort()
     return buckets[np.r_[True, buckets[1:] != buckets[:-1]]] if len(buckets) else buckets
 
 
-def log_ratios(target: np.ndarray, raw: np.ndarray, n_target: int, n_raw: int) -> np.ndarray:
+def log_ratios(target: np.ndarray, raw: np.ndarray, n_target: int, n_raw: int,
+               prior: float | np.ndarray = PRIOR) -> np.ndarray:
     """Log of the ratio of each bucket's share in target and raw documents, shrunk towards none."""
     if not n_target or not n_raw:
-        return np.zeros(BUCKETS, np.float32)
+        return np.zeros(len(raw), np.float32)
     expected = raw * (n_target / n_raw)
-    ratio = np.log((target + PRIOR) / (expected + PRIOR))
+    ratio = np.log((target + prior) / (expected + prior))
     return (np.sign(ratio) * np.maximum(np.abs(ratio) - SLACK, 0)).astype(np.float32)
 
 
@@ -92,10 +99,10 @@ def gumbel_noise(ids: np.ndarray, seed: int = 0) -> np.ndarray:
 def fit_importance(docs: DataFrame, is_target: Column, text: str = "text") -> np.ndarray:
     """Log ratio per bucket, counted over all rows of ``docs`` and over those with ``is_target``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros(BUCKETS + 1, np.int64), np.zeros(BUCKETS + 1, np.int64)  # the last: documents
+        raw, target = np.zeros((2, ALL_BUCKETS + 1), np.int64)  # the last: documents
         for batch in batches:
             for body, wanted in zip(each(batch.column(0)), each(batch.column(1))):
-                buckets = np.append(document_buckets(body), BUCKETS)
+                buckets = np.append(document_buckets(body), ALL_BUCKETS)
                 raw[buckets] += 1
                 if wanted:
                     target[buckets] += 1
@@ -107,10 +114,10 @@ def fit_importance(docs: DataFrame, is_target: Column, text: str = "text") -> np
     counts = (docs.select(F.col(text).cast("string").alias("text"), F.coalesce(is_target, F.lit(False)).alias("wanted"))
                   .mapInArrow(count, "bucket int, raw long, target long")
                   .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
-    raw, target = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
+    raw, target = np.zeros((2, ALL_BUCKETS + 1))
     at = counts.column("bucket").to_numpy()
     raw[at], target[at] = counts.column("raw").to_numpy(), counts.column("target").to_numpy()
-    return log_ratios(target[:-1], raw[:-1], int(target[-1]), int(raw[-1]))
+    return log_ratios(target[:-1], raw[:-1], int(target[-1]), int(raw[-1]), np.repeat([PRIOR, PAIR_PRIOR], BUCKETS))
 
 
 def target_ids(labels: DataFrame, rows: int = 20_000, key: str = "doc_id") -> DataFrame:
