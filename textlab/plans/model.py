@@ -19,6 +19,7 @@ from textlab.operators import features as FE
 from textlab.operators import model as M
 from textlab.operators import snapshots as SN
 from textlab.operators.calibration import calibrate, fit_calibration, held_out_scores, squared_errors
+from textlab.operators.explanations import explain_scores
 from textlab.operators.splits import kfold_assign
 from textlab.plans import common
 from textlab.plans.exports import ingest
@@ -120,6 +121,18 @@ def calibrated_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which title words raised or lowered the forest's score of each test petition, and by how much.
+
+    The row with index -1 and no term holds the effect of all vocabulary terms that the title lacks.
+    """
+    model, vocab, vectors = train_and_persist(spark, data_dir)
+    scored = M.predict(model, vectors.filter(F.col("split") == "test")).withColumnRenamed("probability", "score")
+    # At most ``max_features`` terms.
+    return explain_scores(model, scored).join(F.broadcast(vocab.select("term_index", "term")), "term_index", "left").select(
+        "article_id", "term_index", "term", "contribution", "base", "score")
+
+
 def forest_term_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean impurity-decrease importance of every vocabulary term in the forest."""
     model, vocab, _ = train_and_persist(spark, data_dir)
