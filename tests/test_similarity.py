@@ -121,3 +121,16 @@ def test_near_duplicates_match_brute_force(spark):
         comps.setdefault(find(i), []).append(i)
     want = {i: (min(m), len(m)) for m in comps.values() if len(m) >= 2 for i in m}
     assert clusters == want
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_few_unlike_sets_are_compared_in_full(spark, threshold):
+    # Made-up texts from a small vocabulary, so that nearly all of them share rare words.
+    rng = random.Random(5)
+    sets = {i: set(rng.sample(range(200), rng.randint(1, 60))) for i in range(300)}
+    for i in range(300, 360):
+        sets[i] = set(rng.sample(sorted(sets[i - 300]), max(1, len(sets[i - 300]) * 9 // 10)))
+    reps = spark.createDataFrame([(i, sorted(map(str, s))) for i, s in sets.items()], "rep long, words array<string>")
+    expected = brute_pairs(sets, threshold)
+    assert {(r.rep_a, r.rep_b) for r in D.similar_set_pairs(reps, threshold).collect()} == set(expected)
+    assert D._candidates(reps, threshold).count() <= 2 * len(expected) + 100

@@ -2,22 +2,30 @@
 
 Pairs are found exactly with a prefix-filter join: order every set's words from rarest
 to commonest; two sets with Jaccard ``>= t`` must share a word among the first
-``|A| - ceil(t * |A|) + 1`` words of each. Only those prefix words are joined, and the
-candidates are verified on the full sets, so no pair is missed and none is capped.
+``|A| - ceil(t * |A|) + 1`` words of each. Only those prefix words are joined. In a language
+with a limited vocabulary most pairs that meet there are unlike, so the join itself compares
+short fingerprints and passes on only pairs that may be alike. These are verified on the full
+sets, so no pair is missed and none is capped.
 Identical sets (flood copies) are collapsed to one representative first; their member
 pairs all have similarity 1.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlab.functions.text import analyzer_words
 from textlab.operators.components import connected_components
 from textlab.operators.joins import salted_join
+from textlab.session import write_table
 
 THRESHOLD = 0.8
+# Fingerprints have so many times 64 bits. Sets of more than LARGE words fill a short one and have a long one too.
+SHORT, LONG, LARGE = 4, 32, 150
+ROUNDING = 1e-6
 
 
 def word_sets(docs: DataFrame, key: str = "article_id", text: F.Column | None = None) -> DataFrame:
@@ -35,20 +43,56 @@ def _representatives(sets: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return reps, members
 
 
-def similar_set_pairs(reps: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs of representatives ``(rep_a < rep_b)`` with exact Jaccard ``>= threshold``."""
+def _fingerprint(words: F.Column, size: int) -> F.Column:
+    """The bits that the words of a set are hashed to, as an array of ``size`` times 64 bits.
+
+    Each bit in which two sets differ stands for a word that only one of them has.
+    """
+    def bits(k: F.Column) -> F.Column:
+        own = F.filter(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.pmod(h, F.lit(size)) == k)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda all_bits, h: all_bits.bitwiseOR(F.call_function(
+            "shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(h, 8), F.lit(64)).cast("int"))))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), bits)
+
+
+def _candidates(reps: DataFrame, threshold: float) -> DataFrame:
+    """``rep_a, rep_b``: pairs that share a prefix word and whose fingerprints allow for ``threshold``."""
+    bits = [f"bits{k}" for k in range(SHORT)]
     entries = reps.select("rep", F.size("words").alias("n"), F.explode("words").alias("word"))
     df = entries.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = salted_join(entries, df, "word", "inner", salt=F.xxhash64("rep"))
-    w = Window.partitionBy("rep").orderBy("df", "word")
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
-    prefixes = (ranked.withColumn("_i", F.row_number().over(w))
-                      .filter(F.col("_i") <= prefix_len)
-                      .select("word", "rep", "n"))
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    cand = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.rep") < F.col("b.rep"))
-                   & (F.col("b.n") >= F.col("a.n") * threshold) & (F.col("a.n") >= F.col("b.n") * threshold))
-             .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b")).distinct())
+    by_rarity = F.array_sort(F.collect_list(F.struct("df", "word")))
+    ranked = salted_join(entries, df, "word", "inner", salt=F.xxhash64("rep")).groupBy("rep").agg(by_rarity.alias("ranked"))
+    size = F.size("ranked")
+    # A set shares more words with a larger one than with a smaller one, so its prefix is shorter there.
+    least = {"small": size * (2 * threshold / (1 + threshold)), "large": size * threshold}
+    band = F.floor(F.log(size.cast("double")) / max(-math.log(threshold), 0.01) + ROUNDING)
+    sets = write_table(ranked.select(
+        "rep", size.alias("n"), band.alias("band"), _fingerprint(F.col("ranked.word"), SHORT).alias("short"),
+        F.when(size > LARGE, _fingerprint(F.col("ranked.word"), LONG)).alias("long"),
+        *[F.slice("ranked.word", 1, (size - F.ceil(n - ROUNDING) + 1).cast("int")).alias(side) for side, n in least.items()]),
+        "set-prefixes").withColumns({x: F.get("short", F.lit(k)) for k, x in enumerate(bits)})
+    # A larger set within the threshold is in the same band of sizes or the next.
+    small = sets.select(F.explode("small").alias("word"), "rep", "n", *bits, "long", "band").withColumn(
+        "band", F.explode(F.array("band", F.col("band") + 1)))
+    large = sets.select(F.explode("large").alias("word"), "rep", "n", *bits, "long", "band")
+    a, b = small.alias("a"), large.alias("b")
+    n_a, n_b = F.col("a.n"), F.col("b.n")
+    differ = sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in bits), F.lit(0))
+    differ_long = F.aggregate(F.zip_with("a.long", "b.long", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                              lambda total, n: total + n)
+    most = (n_a + n_b) * ((1 - threshold) / (1 + threshold)) + ROUNDING
+    fits = ((n_a < n_b) | ((n_a == n_b) & (F.col("a.rep") < F.col("b.rep")))) & (n_a >= n_b * threshold - ROUNDING) \
+        & (differ <= most) & (F.col("a.long").isNull() | F.col("b.long").isNull() | (differ_long <= most))
+    same = (F.col("a.word") == F.col("b.word")) & (F.col("a.band") == F.col("b.band"))
+    return a.join(b.hint("merge"), same & fits).select(F.least("a.rep", "b.rep").alias("rep_a"),
+                                                       F.greatest("a.rep", "b.rep").alias("rep_b")).distinct()
+
+
+def similar_set_pairs(reps: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Pairs of representatives ``(rep_a < rep_b)`` with exact Jaccard ``>= threshold``."""
+    reps = write_table(reps.select("rep", "words"), "different-sets")
+    cand = _candidates(reps, threshold)
     ra = reps.select(F.col("rep").alias("rep_a"), F.col("words").alias("wa"))
     rb = reps.select(F.col("rep").alias("rep_b"), F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))
