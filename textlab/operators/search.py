@@ -1,23 +1,16 @@
-"""Finding the texts that match others best, by BM25.
-
-The result is that of scoring every text, but few are scored. For every word the index knows its
-largest and its k-th largest weight in any text. The k-th largest weight of a search's words is a score
-that k texts reach, so texts that can't reach it are passed over: those with only such words as don't
-add up to it at their largest weights, and those in which a word weighs too little for the others to
-make up for it.
-"""
+"""Finding the texts that match others best, by BM25."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlab.operators.joins import salted_join
-from textlab.operators.ranking import top_k_per_group
+from textlab.operators.products import best_products
 from textlab.session import write_table
 
 K1, B = 1.2, 0.75
-EQUAL = 1e-9  # relative difference of equal scores
+DIGITS = 9  # of scores; the rest may differ by the order in which they were summed
 
 
 def word_index(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -34,16 +27,6 @@ def word_index(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return counts.select("word", "match_id", weight.alias("weight"))
 
 
-def _word_limits(index: DataFrame, texts: int, k: int) -> DataFrame:
-    """``word, rarity, largest, kth`` with the largest and k-th largest weight of each word."""
-    leaders = top_k_per_group(index, ["word"], [F.desc("weight"), F.asc("match_id")], k, salt_col=F.xxhash64("match_id"))
-    kth = leaders.groupBy("word").agg(F.max("weight").alias("largest"), F.max(F.when(F.col("rank") == k, F.col("weight"))).alias("kth"))
-    counts = index.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    rarity = F.log(1 + (texts - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    return counts.join(kth, "word").select("word", rarity.alias("rarity"), (rarity * F.col("largest")).alias("largest"),
-                                           (rarity * F.coalesce("kth", F.lit(0.0))).alias("kth"))
-
-
 def best_matches(searches: DataFrame, texts: DataFrame, k: int = 10) -> DataFrame:
     """``search_id, rank, match_id, score`` of the ``k`` best texts for each search, of those that share a word.
 
@@ -53,20 +36,14 @@ def best_matches(searches: DataFrame, texts: DataFrame, k: int = 10) -> DataFram
     texts = write_table(texts, "searched-texts")
     asked = write_table(searches.select("search_id", F.explode(F.array_distinct("words")).alias("word")), "search-words")
     index = write_table(word_index(texts, asked.select("word").distinct()), "word-index")
-    limits = write_table(_word_limits(index, texts.count(), k), "word-limits")
-    search = Window.partitionBy("search_id")
-    summed = search.orderBy("largest", "word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reached = F.max("kth").over(search) * (1 - EQUAL)
-    plan = write_table(
-        salted_join(asked, limits, "word", "inner", salt=F.xxhash64("search_id"))
-        .withColumns({"reached": reached, "all": F.sum("largest").over(search), "so_far": F.sum("largest").over(summed)})
-        .select("search_id", "word", "rarity", (F.col("so_far") >= F.col("reached") * (1 - EQUAL)).alias("leads"),
-                ((F.col("reached") - (F.col("all") - F.col("largest"))) / F.col("rarity") - EQUAL).alias("least")), "search-plan")
-    candidates = (index.join(plan.filter("leads"), "word").filter("weight >= least")
-                       .select("search_id", "match_id").distinct())
-    scores = (candidates.join(plan.select("search_id", "word", "rarity"), "search_id").join(index, ["word", "match_id"])
-                        .groupBy("search_id", "match_id").agg(F.sum(F.col("rarity") * F.col("weight")).alias("score")))
-    # Rounded, so that equal scores don't differ by the order in which they were summed.
-    ranked = top_k_per_group(scores.withColumn("_rounded", F.round("score", 9)), ["search_id"],
-                             [F.desc("_rounded"), F.asc("match_id")], k, salt_col=F.xxhash64("match_id"))
-    return ranked.select("search_id", "rank", "match_id", "score")
+    counts = index.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    rarity = F.log(1 + (texts.count() - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    rare = salted_join(asked, counts.select("word", rarity.alias("weight")), "word", "inner", salt=F.xxhash64("search_id"))
+    return best_products(write_table(_by_id(rare, "search_id"), "weighted-searches"),
+                         write_table(_by_id(index, "match_id"), "weighted-texts"), k, DIGITS)
+
+
+def _by_id(entries: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` with the arrays ``terms`` and ``weights``."""
+    words = F.array_sort(F.collect_list(F.struct("word", "weight")))
+    return entries.groupBy(key).agg(words.alias("_w")).select(key, F.col("_w.word").alias("terms"), F.col("_w.weight").alias("weights"))
