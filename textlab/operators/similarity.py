@@ -1,52 +1,31 @@
-"""Exact top-k cosine neighbours of sparse unit vectors without an all-pairs join.
+"""Exact top-k cosine neighbours of sparse unit vectors.
 
-Candidates for a document come from the ``k_postings`` heaviest entries of each of its
-terms. A document's other neighbours can only reach
-``U(a) = sum_t w(a, t) * w_out(t)``, where ``w_out(t)`` is the heaviest weight left out
-of term ``t``'s candidate list. When the ``top``-th candidate similarity beats that
-bound, the candidates are provably the answer. The remaining documents are compared
-with every document sharing one of their heaviest terms: as vectors have unit length,
-documents that share only the others can't be more similar than the length of that rest.
-Equal vectors are searched once. Similarities are summed in term order, so ``sim(a, b)``
-and ``sim(b, a)`` are the same number.
+Equal vectors are searched once. Every different vector is scored against all others, block by
+block, and only the best are kept, so no pairs are stored. Similarities are summed in term order,
+so ``sim(a, b)`` and ``sim(b, a)`` are the same number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlab.operators.joins import salted_join
+from textlab.operators.products import BLOCK, best_products
 from textlab.operators.ranking import top_k_per_group
 from textlab.session import write_table
 
 EPS = 1e-12
-SLACK = 1e-9  # covers the rounding of lengths and similarities
-
-
-def _pair_similarities(pairs: DataFrame, postings: DataFrame) -> DataFrame:
-    """Exact dot products of canonical pairs ``(lo < hi)``, summed in term order."""
-    pa = postings.select(F.col("doc").alias("lo"), "term", F.col("weight").alias("wa"))
-    pb = postings.select(F.col("doc").alias("hi"), "term", F.col("weight").alias("wb"))
-    prods = pairs.join(pa, "lo").join(pb, ["hi", "term"]).select("lo", "hi", "term", (F.col("wa") * F.col("wb")).alias("p"))
-    summed = prods.groupBy("lo", "hi").agg(
-        F.aggregate(F.array_sort(F.collect_list(F.struct("term", "p"))), F.lit(0.0),
-                    lambda acc, x: acc + x["p"]).alias("sim"))
-    return summed.select(F.col("lo").alias("doc"), F.col("hi").alias("other"), "sim").unionByName(
-        summed.select(F.col("hi").alias("doc"), F.col("lo").alias("other"), "sim"))
-
-
-def _canonical(directed: DataFrame) -> DataFrame:
-    return directed.select(F.least("doc", "other").alias("lo"), F.greatest("doc", "other").alias("hi")).distinct()
+DIGITS = 12  # similarities equal to so many decimals are ranked by id
 
 
 def _ranked(sims: DataFrame, top: int) -> DataFrame:
-    s = sims.filter(F.col("sim") > F.lit(EPS)).withColumn("_key", F.round("sim", 12))
+    s = sims.filter(F.col("sim") > F.lit(EPS)).withColumn("_key", F.round("sim", DIGITS))
     return top_k_per_group(s, ["doc"], [F.desc("_key"), F.asc("other")], top, "rank",
                            salt_col=F.xxhash64("other")).drop("_key")
 
 
-def top_neighbours(postings: DataFrame, top: int = 5, k_postings: int = 64) -> DataFrame:
+def top_neighbours(postings: DataFrame, top: int = 5, block: int = BLOCK) -> DataFrame:
     """The ``top`` most similar other documents of each document.
 
     ``postings`` holds ``doc, term, weight`` with unit-length rows. Returns
@@ -63,7 +42,7 @@ def top_neighbours(postings: DataFrame, top: int = 5, k_postings: int = 64) -> D
     named = copies.join(firsts, "vector").select("first", F.col("doc").alias("copy"), "own")
     distinct = write_table(postings.join(firsts.select(F.col("first").alias("doc")), "doc", "left_semi"),
                            "distinct-postings")
-    found = write_table(_distinct_neighbours(distinct, top, k_postings), "vector-neighbours")
+    found = write_table(_distinct_neighbours(distinct, top, block), "vector-neighbours")
     others = (found.join(named, F.col("other") == F.col("first"))
                    .select("doc", F.col("copy").alias("other"), "sim")
                    .unionByName(named.select(F.col("first").alias("doc"), F.col("copy").alias("other"),
@@ -78,31 +57,14 @@ def top_neighbours(postings: DataFrame, top: int = 5, k_postings: int = 64) -> D
                 .select("doc", (F.col("pos") + 1).alias("rank"), F.col("x.other").alias("other"), F.col("x.sim").alias("sim")))
 
 
-def _distinct_neighbours(postings: DataFrame, top: int, k_postings: int) -> DataFrame:
+def _distinct_neighbours(postings: DataFrame, top: int, block: int) -> DataFrame:
     """``doc, rank, other, sim`` for postings without equal vectors."""
-    heads = top_k_per_group(postings, ["term"], [F.desc("weight"), F.asc("doc")], k_postings + 1,
-                            "_r", salt_col=F.xxhash64("doc"))
-    w_out = (heads.filter(F.col("_r") == k_postings + 1)
-                  .select("term", F.col("weight").alias("w_out")))
-    lists = heads.filter(F.col("_r") <= k_postings).select("term", F.col("doc").alias("other"))
-    directed = (postings.select("doc", "term").join(lists, "term")
-                        .filter(F.col("doc") != F.col("other")).select("doc", "other"))
-    sims = _pair_similarities(_canonical(directed), postings)
-    bound = (postings.join(w_out, "term", "left")
-                     .groupBy("doc").agg(F.sum(F.col("weight") * F.coalesce("w_out", F.lit(0.0))).alias("u")))
-    fifth = _ranked(sims, top).filter(F.col("rank") == top).select("doc", F.col("sim").alias("low"))
-    settled = (bound.join(fifth, "doc", "left")
-                    .withColumn("_ok", (F.col("u") <= F.lit(EPS))
-                                | (F.col("low").isNotNull() & (F.col("u") < F.col("low") - F.lit(EPS)))))
-    unsettled = settled.filter(~F.col("_ok")).select("doc", F.coalesce("low", F.lit(0.0)).alias("low"))
-    open_docs = unsettled.select("doc")
-    # The length of what remains of a document from each term on, heaviest terms first.
-    lighter = Window.partitionBy("doc").orderBy("weight", F.desc("term")).rowsBetween(Window.unboundedPreceding, 0)
-    rest = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(lighter))
-    full_dir = (postings.join(unsettled, "doc").withColumn("rest", rest)
-                        .filter(F.col("rest") >= F.col("low") - F.lit(SLACK)).select("doc", "term")
-                        .join(postings.select(F.col("doc").alias("other"), "term"), "term")
-                        .filter(F.col("doc") != F.col("other")).select("doc", "other"))
-    full = _pair_similarities(_canonical(full_dir), postings).join(open_docs, "doc")
-    closed = sims.join(open_docs, "doc", "left_anti")
-    return _ranked(closed.unionByName(full), top).select("doc", "rank", "other", "sim")
+    entries = F.array_sort(F.collect_list(F.struct("term", "weight")))
+    vectors = write_table(postings.groupBy("doc").agg(entries.alias("_v")).select(
+        "doc", F.col("_v.term").alias("terms"), F.col("_v.weight").alias("weights")), "distinct-vectors")
+    # One more than wanted, as a document is found among its own neighbours.
+    found = best_products(vectors.withColumnRenamed("doc", "search_id"), vectors.withColumnRenamed("doc", "match_id"),
+                          top + 1, DIGITS, block)
+    others = found.filter("search_id != match_id").select(F.col("search_id").alias("doc"), F.col("match_id").alias("other"),
+                                                          F.col("score").alias("sim"))
+    return _ranked(others, top).select("doc", "rank", "other", "sim")
