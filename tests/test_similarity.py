@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import math
 import random
+import tempfile
+import time
 
 import pytest
 
 from textlab.operators import duplicates as D
 from textlab.operators.similarity import top_neighbours
+from textlab.session import write_table
 
 
 def unit_rows(rng, docs, terms, hot_term):
@@ -134,3 +138,19 @@ def test_few_unlike_sets_are_compared_in_full(spark, threshold):
     expected = brute_pairs(sets, threshold)
     assert {(r.rep_a, r.rep_b) for r in D.similar_set_pairs(reps, threshold).collect()} == set(expected)
     assert D._candidates(reps, threshold).count() <= 2 * len(expected) + 100
+
+
+def shuffle_files(spark):
+    folder = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    return set(glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*.data", recursive=True))
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    table = write_table(spark.range(10_000).repartition(7, "id"), "numbers")
+    for _ in range(50):
+        if not shuffle_files(spark) - before:
+            break
+        time.sleep(0.2)
+    assert not shuffle_files(spark) - before
+    assert table.count() == 10_000

@@ -5,7 +5,8 @@ to commonest; two sets with Jaccard ``>= t`` must share a word among the first
 ``|A| - ceil(t * |A|) + 1`` words of each. Only those prefix words are joined. In a language
 with a limited vocabulary most pairs that meet there are unlike, so the join itself compares
 short fingerprints and passes on only pairs that may be alike. These are verified on the full
-sets, so no pair is missed and none is capped.
+sets, so no pair is missed and none is capped. The join runs in several passes over different
+words, so that only a part of the prefixes is on the executors' disks at a time.
 Identical sets (flood copies) are collapsed to one representative first; their member
 pairs all have similarity 1.
 """
@@ -13,7 +14,9 @@ pairs all have similarity 1.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ THRESHOLD = 0.8
 # Fingerprints have so many times 64 bits. Sets of more than LARGE words fill a short one and have a long one too.
 SHORT, LONG, LARGE = 4, 32, 150
 ROUNDING = 1e-6
+COMMON_WORDS = 50_000  # whose numbers of sets are told apart; all others count as equally rare
+PASSES = 4
 
 
 def word_sets(docs: DataFrame, key: str = "article_id", text: F.Column | None = None) -> DataFrame:
@@ -56,21 +61,35 @@ def _fingerprint(words: F.Column, size: int) -> F.Column:
     return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), bits)
 
 
+def _rarest_first(reps: DataFrame) -> DataFrame:
+    """``rep, ranked``: the words of each set, those in the fewest sets first.
+
+    Any order that is the same for all sets will do, so only the commonest words are counted out.
+    """
+    counts = reps.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    common = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+    known = reps.sparkSession.sparkContext.broadcast(common)
+
+    @F.pandas_udf("array<string>")
+    def by_rarity(words: pd.Series) -> pd.Series:
+        n = known.value
+        return words.map(lambda own: sorted(own, key=lambda w: (n.get(w, 0), w)))
+
+    return reps.select("rep", by_rarity("words").alias("ranked"))
+
+
 def _candidates(reps: DataFrame, threshold: float) -> DataFrame:
     """``rep_a, rep_b``: pairs that share a prefix word and whose fingerprints allow for ``threshold``."""
     bits = [f"bits{k}" for k in range(SHORT)]
-    entries = reps.select("rep", F.size("words").alias("n"), F.explode("words").alias("word"))
-    df = entries.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    by_rarity = F.array_sort(F.collect_list(F.struct("df", "word")))
-    ranked = salted_join(entries, df, "word", "inner", salt=F.xxhash64("rep")).groupBy("rep").agg(by_rarity.alias("ranked"))
+    ranked = _rarest_first(reps)
     size = F.size("ranked")
     # A set shares more words with a larger one than with a smaller one, so its prefix is shorter there.
     least = {"small": size * (2 * threshold / (1 + threshold)), "large": size * threshold}
     band = F.floor(F.log(size.cast("double")) / max(-math.log(threshold), 0.01) + ROUNDING)
     sets = write_table(ranked.select(
-        "rep", size.alias("n"), band.alias("band"), _fingerprint(F.col("ranked.word"), SHORT).alias("short"),
-        F.when(size > LARGE, _fingerprint(F.col("ranked.word"), LONG)).alias("long"),
-        *[F.slice("ranked.word", 1, (size - F.ceil(n - ROUNDING) + 1).cast("int")).alias(side) for side, n in least.items()]),
+        "rep", size.alias("n"), band.alias("band"), _fingerprint(F.col("ranked"), SHORT).alias("short"),
+        F.when(size > LARGE, _fingerprint(F.col("ranked"), LONG)).alias("long"),
+        *[F.slice("ranked", 1, (size - F.ceil(n - ROUNDING) + 1).cast("int")).alias(side) for side, n in least.items()]),
         "set-prefixes").withColumns({x: F.get("short", F.lit(k)) for k, x in enumerate(bits)})
     # A larger set within the threshold is in the same band of sizes or the next.
     small = sets.select(F.explode("small").alias("word"), "rep", "n", *bits, "long", "band").withColumn(
@@ -85,16 +104,23 @@ def _candidates(reps: DataFrame, threshold: float) -> DataFrame:
     fits = ((n_a < n_b) | ((n_a == n_b) & (F.col("a.rep") < F.col("b.rep")))) & (n_a >= n_b * threshold - ROUNDING) \
         & (differ <= most) & (F.col("a.long").isNull() | F.col("b.long").isNull() | (differ_long <= most))
     same = (F.col("a.word") == F.col("b.word")) & (F.col("a.band") == F.col("b.band"))
-    return a.join(b.hint("merge"), same & fits).select(F.least("a.rep", "b.rep").alias("rep_a"),
-                                                       F.greatest("a.rep", "b.rep").alias("rep_b")).distinct()
+    found = []
+    for k in range(PASSES):
+        part = F.pmod(F.xxhash64("word"), F.lit(PASSES)) == k
+        pairs = a.filter(part).join(b.filter(part).hint("merge"), same & fits)
+        found.append(write_table(pairs.select(F.least("a.rep", "b.rep").alias("rep_a"),
+                                              F.greatest("a.rep", "b.rep").alias("rep_b")).distinct(), "similar-sets"))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def similar_set_pairs(reps: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Pairs of representatives ``(rep_a < rep_b)`` with exact Jaccard ``>= threshold``."""
     reps = write_table(reps.select("rep", "words"), "different-sets")
-    cand = _candidates(reps, threshold)
-    ra = reps.select(F.col("rep").alias("rep_a"), F.col("words").alias("wa"))
-    rb = reps.select(F.col("rep").alias("rep_b"), F.col("words").alias("wb"))
+    # Written, so that its size is known: a few pairs are sent to the sets, instead of moving all sets.
+    cand = write_table(_candidates(reps, threshold), "similar-sets")
+    named = reps.join(cand.select(F.explode(F.array("rep_a", "rep_b")).alias("rep")).distinct(), "rep", "left_semi")
+    ra = named.select(F.col("rep").alias("rep_a"), F.col("words").alias("wa"))
+    rb = named.select(F.col("rep").alias("rep_b"), F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size("wa") + F.size("wb") - inter
     return (cand.join(ra, "rep_a").join(rb, "rep_b")
