@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from textlab.operators.explanations import explain_scores
@@ -75,6 +76,15 @@ def test_contributions_equal_the_average_over_all_orders(spark, depth):
     assert (max(len(t) for t in trees) > 15) == (depth > 0)
 
 
+def test_many_rows_are_spread_over_tasks(spark):
+    data = spark.createDataFrame([(i, Vectors.sparse(2, {i % 2: 1.0}), i % 2) for i in range(2100)],
+                                 ["article_id", "features", "label"]).coalesce(1)
+    model = forest_fit(data, num_trees=2, max_depth=1)
+    found = explain_scores(model, predict(model, data).withColumnRenamed("probability", "score"))
+    assert found.select(F.spark_partition_id()).distinct().count() == 5
+    assert found.count() == 4200
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])  # the smaller has so few rows that some trees have none
 def test_explanations_of_the_board(spark, tables):
     rows = prediction_explanations(spark, data_dir(tables)).collect()
