@@ -61,3 +61,14 @@ def test_rare_words_only(spark):
 def test_topics_of_the_board_repeat(spark):
     first, second = (sorted(map(tuple, petition_topics(spark, data_dir("sf0.001")).collect())) for _ in range(2))
     assert first == second and len({topic for _, topic, _ in first}) > 1
+
+
+def test_the_order_of_texts_does_not_matter(spark):
+    rng = random.Random(3)
+    rows = [(i, [f"w{int(rng.random() ** 2 * 300)}" for _ in range(rng.randrange(1, 60))]) for i in range(300)]
+    found = []
+    for parts in (1, 7):
+        rng.shuffle(rows)
+        docs = spark.createDataFrame(rows, "id long, words array<string>").repartition(parts)
+        found.append(sorted(map(tuple, main_topics(docs, fit_topics(docs, iterations=5)).select("id", "topic", "share").collect())))
+    assert found[0] == found[1] and len(found[0]) == 300
