@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import tempfile
 
@@ -70,3 +71,14 @@ def test_a_repeated_batch_adds_nothing(spark):
         A.append_alerts(votes(end), batch_id, store, THRESHOLDS)
     got = spark.read.schema(A.ALERTS).parquet(f"{store}/alerts")
     assert sorted(map(tuple, got.collect())) == expected_alerts(rows, known)
+
+
+def test_voters_are_kept_in_the_store_alone(spark):
+    rows = made_up_votes(60)
+    petitions = spark.createDataFrame([(1, START.date())], "article_id long, start date")
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(rows, SV.VOTE_SCHEMA).write.parquet(f"{run}/landing/0")
+    A.threshold_alerts(spark, f"{run}/landing/*/*.parquet", petitions, f"{run}/store", f"{run}/checkpoint")
+    expected = {r[2] for r in rows if r[1] == 1 and r[2] is not None and START <= r[4] < START + dt.timedelta(days=30)}
+    voters = [r["voter_key"] for r in spark.read.parquet(f"{run}/store/voters").collect()]
+    assert sorted(voters) == sorted(expected) and not os.path.exists(f"{run}/checkpoint/state")
