@@ -105,3 +105,10 @@ def test_every_row_meets_the_next(spark, monkeypatch, ids):
     expected = {text: order[(i + 1) % len(order)][1].upper() for i, (_, text) in enumerate(order)}
     found = got.collect()
     assert len(found) == len(rows) and {r["text"]: r["next"]["shown"] for r in found} == expected
+
+
+def test_texts_are_hashed_in_batches(spark):
+    """Hashing character by character in column expressions takes several times as long."""
+    marks = spark.createDataFrame([("some text",)], "text string").select(winnowing.winnow(F.col("text")))
+    plan = marks._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "lambda" not in plan

@@ -1,4 +1,4 @@
-"""Fingerprints of texts by winnowing, with column expressions only.
+"""Fingerprints of texts by winnowing.
 
 Every run of ``gram`` characters has a polynomial rolling hash. A window slides over these hashes and
 chooses the smallest, the rightmost one on ties; the chosen hashes and their positions are the
@@ -8,8 +8,8 @@ stands around it, and the positions tell where.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,72 +27,25 @@ def guarantee(gram: int = GRAM, window: int = WINDOW) -> int:
     return gram + window - 1
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def _gram_hashes(text: Column, gram: int) -> Column:
-    """``hash * PLACES - position`` for the rolling hash of every ``gram`` characters in a row.
-
-    Hashes of longer runs are put together from those of their parts: runs of four, then of sixteen
-    and so on, so neighbouring grams share their work.
-    """
-    known, size = F.transform(F.split(text, ""), lambda c: F.ascii(c).cast("long")), 1
-    while size < gram:
-        parts = min(4, gram // size)
-        known, size = _let(known, lambda h: _longer_hashes(h, size, parts, size * parts == gram)), size * parts
-    return known
-
-
-def _longer_hashes(known: Column, size: int, parts: int, last: bool) -> Column:
-    """Hashes of runs of ``parts * size`` characters from those of ``size``."""
-    factors = [pow(BASE, size * (parts - 1 - i), PRIME) for i in range(parts - 1)]
-
-    def roll(first: Column, at: Column) -> Column:
-        total = first * factors[0]
-        for i, factor in enumerate(factors[1:], 1):
-            total = total + F.get(known, at + i * size) * factor
-        total = (total + F.get(known, at + (parts - 1) * size)) % PRIME
-        return total * PLACES - at if last else total
-
-    return F.transform(known, roll)
-
-
-def _window_minima(values: Column, window: int) -> Column:
-    """The smallest of every ``window`` values in a row; windows at the end are cut short."""
+def _winnow_piece(codes: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place and hash of the chosen hashes of a non-empty piece, and the first window that chose each."""
+    known = np.pad(codes, (0, max(gram - len(codes), 0))).astype(np.int64)
     size = 1
-    while size < window:
-        parts = min(4, window // size)
-        values = _let(values, lambda v: F.transform(
-            v, lambda x, at: F.least(x, *(F.get(v, at + i * size) for i in range(1, parts)))))
-        size *= parts
-    return values
-
-
-def _winnow_piece(text: Column, offset: Column, gram: int, window: int) -> Column:
-    """``gram, end`` of the chosen hashes of a non-empty piece that starts at ``offset``."""
-    size = F.greatest(F.char_length(text), F.lit(gram))
-    padded = F.rpad(text, size, "\0")
-    full = F.greatest(size - gram - window + 2, F.lit(1))
-    # Positions behind the last gram hold nulls, which ``least`` passes over.
-    chosen = F.array_distinct(F.slice(_window_minima(_gram_hashes(padded, gram), window), F.lit(1), full))
-
-    def place(packed: Column) -> Column:
-        return F.pmod(-packed, F.lit(PLACES))
-
-    def entry(known: Column) -> Column:
-        def build(packed: Column, i: Column) -> Column:
-            before = F.get(known, i - 1)
-            # A smaller hash is chosen as it enters, a larger one when the one before has left.
-            first = F.when(i == 0, 0).when(packed < before, F.greatest(place(packed) - window + 1, F.lit(0))) \
-                     .otherwise(place(before) + 1)
-            where = (offset + place(packed)).cast("long")
-            return F.struct((where * (1 << BITS) + F.shiftright(packed + PLACES - 1, PLACE_BITS)).alias("gram"),
-                            (offset + first + guarantee(gram, window)).cast("int").alias("end"))
-        return F.transform(known, build)
-
-    return _let(chosen, entry)
+    while size < gram:  # hashes of longer runs are put together from those of their halves
+        known = known[:-size] * pow(BASE, size, PRIME) + known[size:]
+        known -= known // PRIME * PRIME
+        size *= 2
+    # The smallest of these numbers has the smallest hash, and the last place on ties.
+    packed = known * PLACES - np.arange(len(known))
+    if len(packed) < window:
+        packed = packed.min(keepdims=True)
+    else:
+        size = 1
+        while size < window:
+            packed = np.minimum(packed[:-size], packed[size:])
+            size *= 2
+    first = np.flatnonzero(np.diff(packed, prepend=packed[0] - 1))
+    return -packed[first] % PLACES, (packed[first] + PLACES - 1) >> PLACE_BITS, first
 
 
 def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
@@ -107,16 +60,27 @@ def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     for size in (gram, window):
         if size < 2 or size & size - 1:
             raise ValueError("gram and window must be powers of two, two at least")
-    body = F.coalesce(text, F.lit(""))
-    reach = guarantee(gram, window) - 1
-    pieces = F.sequence(F.lit(0), F.floor(F.greatest(F.char_length(body) - reach - 1, F.lit(0)) / PIECE).cast("int"))
-    found = F.flatten(F.transform(pieces, lambda i: _winnow_piece(
-        F.substring(body, i * PIECE + 1, F.lit(PIECE + reach)), i * PIECE, gram, window)))
-    # The first window of a piece may choose what the last one of the piece before has chosen.
-    joined = _let(found, lambda known: F.filter(
-        known, lambda e, i: (i == 0) | (e["gram"] != F.get(known, i - 1)["gram"])))
-    entry = "array<struct<gram:bigint,end:int>>"
-    return F.when(F.char_length(body) > 0, joined.cast(entry)).otherwise(F.array().cast(entry))
+    reach, piece = guarantee(gram, window) - 1, PIECE
+
+    @F.arrow_udf("array<struct<gram: bigint, end: int>>")
+    def marks(texts: pa.Array) -> pa.Array:
+        grams, ends, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
+        for value in texts:
+            codes, last, many = np.frombuffer((value.as_py() or "").encode("utf-32-le"), np.uint32), -1, 0
+            for at in range(0, max(len(codes) - reach, min(len(codes), 1)), piece):
+                places, found, first = _winnow_piece(codes[at:at + piece + reach], gram, window)
+                packed = (places + at << BITS) + found
+                # The first window of a piece may choose what the last one of the piece before has chosen.
+                new = int(packed[0] == last)
+                grams.append(packed[new:])
+                ends.append(first[new:] + (at + reach + 1))
+                last, many = packed[-1], many + len(packed) - new
+            counts.append(many)
+        entries = pa.StructArray.from_arrays([pa.array(np.concatenate(grams)), pa.array(np.concatenate(ends), pa.int32())],
+                                             ["gram", "end"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), entries)
+
+    return marks(text)
 
 
 def positions(grams: Column) -> Column:
@@ -156,10 +120,10 @@ def spliced(text: Column, kept: Column, taken: Column, first: Column, second: Co
     seam = F.when(((taken > 0) | (kept <= reach)) & ((kept > 0) | (taken <= reach)), seam)
 
     def moved(entries: Column, by: Column) -> Column:
-        return _let(by.cast("long") * (1 << BITS), lambda by: F.transform(entries, lambda e: e["gram"] + by))
+        return F.transform(entries, lambda e: e["gram"] + by.cast("long") * (1 << BITS))
 
     def within(entries: Column, length: Column) -> Column:
-        return _let(length, lambda length: F.filter(entries, lambda e: e["end"] <= length))
+        return F.filter(entries, lambda e: e["end"] <= length)
 
     return F.array_distinct(F.concat(moved(within(first, kept), F.lit(0)), moved(winnow(seam, gram, window), start),
                                      moved(within(second, taken), kept)))
