@@ -96,7 +96,9 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     The likenesses show how well a fingerprint recognises a half-changed text among others.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next_row(docs, "doc_id", {"body": F.col("text"), "marks": winnowing.winnow(F.col("text"))}, ["text"])
+    pairs = with_next_row(docs, "doc_id", {"body": F.col("text")}, ["text"])
+    # Fingerprints are larger than texts, so they are made again for the next text instead of being shuffled.
+    pairs = pairs.withColumns({"marks": winnowing.winnow(F.col("body")), "next_marks": winnowing.winnow(F.col("next.body"))})
     length = F.char_length("body").cast("int")
     taken = F.least(F.floor(length / 2), F.char_length("next.body")).cast("int")
     kept = (length - F.floor(length / 2)).cast("int")
@@ -104,9 +106,9 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     both = pairs.withColumns({"kept": kept, "taken": taken}).withColumn("edited", edited)
     both = both.withColumns({
         "grams": F.transform("marks", lambda m: m["gram"]),
-        "next_grams": F.transform("next.marks", lambda m: m["gram"]),
+        "next_grams": F.transform("next_marks", lambda m: m["gram"]),
         "edited_grams": winnowing.spliced(F.col("edited"), F.col("kept"), F.col("taken"), F.col("marks"),
-                                          F.col("next.marks"))})
+                                          F.col("next_marks"))})
     own = winnowing.hashes(F.col("grams"))
     return both.select("doc_id", F.char_length("body").cast("long").alias("n_chars"),
                        F.sha2("edited", 256).alias("edited_sha256"),
