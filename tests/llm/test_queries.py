@@ -75,6 +75,11 @@ def test_fingerprints_of_odd_texts(spark, folder, no_documents):
     assert queries.text_fingerprints(spark, no_documents).count() == 0
 
 
+def test_fingerprints_need_no_python_on_executors(spark, folder):
+    plan = queries.text_fingerprints(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Python" not in plan
+
+
 def test_fingerprints_of_half_copied_texts(spark, tables):
     rng = random.Random(6)
     base = "".join(rng.choice("abcde fgh\n") for _ in range(900))

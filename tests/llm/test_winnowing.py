@@ -108,7 +108,7 @@ def test_every_row_meets_the_next(spark, monkeypatch, ids):
 
 
 def test_texts_are_hashed_in_batches(spark):
-    """Hashing character by character in column expressions takes several times as long."""
+    """All characters of a text are hashed by column expressions over arrays, without Python on the executors."""
     marks = spark.createDataFrame([("some text",)], "text string").select(winnowing.winnow(F.col("text")))
     plan = marks._jdf.queryExecution().executedPlan().toString()
-    assert "ArrowEvalPython" in plan and "lambda" not in plan
+    assert "Python" not in plan and "lambda" in plan

@@ -47,5 +47,6 @@ def with_next_row(rows: DataFrame, key: str, carried: dict[str, Column], ties: l
                     .select(*rows.columns, F.col("_place.at").alias("_at"), F.col("_place.guest").alias("_guest"))
                     .repartition("_at").withColumns(carried))
     order = Window.partitionBy("_at").orderBy("_guest", F.col(key).desc_nulls_last(), *ties)
-    return (placed.withColumn("next", F.lead(F.struct(*carried)).over(order))
+    # Led one by one, as a struct of them would be sorted along with the columns themselves.
+    return (placed.withColumn("next", F.struct(*(F.lead(c).over(order).alias(c) for c in carried)))
                   .filter(~F.col("_guest")).drop("_at", "_guest"))

@@ -96,26 +96,25 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     The likenesses show how well a fingerprint recognises a half-changed text among others.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next_row(docs, "doc_id", {"body": F.col("text")}, ["text"])
-    # Fingerprints are larger than texts, so they are made again for the next text instead of being shuffled.
-    pairs = pairs.withColumns({"marks": winnowing.winnow(F.col("body")), "next_marks": winnowing.winnow(F.col("next.body"))})
-    length = F.char_length("body").cast("int")
-    taken = F.least(F.floor(length / 2), F.char_length("next.body")).cast("int")
+    pairs = with_next_row(docs, "doc_id", {"text": F.col("text"), "marks": winnowing.compact(winnowing.winnow(F.col("text")))},
+                          ["text"])
+    length = F.char_length("text").cast("int")
+    taken = F.least(F.floor(length / 2), F.char_length("next.text")).cast("int")
     kept = (length - F.floor(length / 2)).cast("int")
-    edited = F.concat(F.substring("body", F.lit(1), F.col("kept")), F.substring("next.body", F.lit(1), F.col("taken")))
+    edited = F.concat(F.substring("text", F.lit(1), F.col("kept")), F.substring("next.text", F.lit(1), F.col("taken")))
     both = pairs.withColumns({"kept": kept, "taken": taken}).withColumn("edited", edited)
-    both = both.withColumns({
-        "grams": F.transform("marks", lambda m: m["gram"]),
-        "next_grams": F.transform("next_marks", lambda m: m["gram"]),
-        "edited_grams": winnowing.spliced(F.col("edited"), F.col("kept"), F.col("taken"), F.col("marks"),
-                                          F.col("next_marks"))})
-    own = winnowing.hashes(F.col("grams"))
-    return both.select("doc_id", F.char_length("body").cast("long").alias("n_chars"),
+    both = both.withColumn("edited_grams", winnowing.spliced(
+        F.col("edited"), F.col("kept"), F.col("taken"), winnowing.entries(F.col("marks")),
+        winnowing.entries(F.col("next.marks"))))
+    # Likenesses use each of these several times, so they are columns of their own.
+    both = both.withColumns({"own": winnowing.hashes(F.col("marks.gram")), "changed": winnowing.hashes(F.col("edited_grams")),
+                             "other": winnowing.hashes(F.col("next.marks.gram"))})
+    return both.select("doc_id", F.char_length("text").cast("long").alias("n_chars"),
                        F.sha2("edited", 256).alias("edited_sha256"),
-                       winnowing.as_text(F.col("grams")).alias("fingerprint"),
+                       winnowing.as_text(F.col("marks.gram")).alias("fingerprint"),
                        winnowing.as_text(F.col("edited_grams")).alias("edited_fingerprint"),
-                       winnowing.likeness(own, winnowing.hashes(F.col("edited_grams"))).alias("near_edited"),
-                       winnowing.likeness(own, winnowing.hashes(F.col("next_grams"))).alias("near_next"))
+                       winnowing.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+                       winnowing.likeness(F.col("own"), F.col("other")).alias("near_next"))
 
 
 def variant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fingerprints of texts by winnowing.
+"""Fingerprints of texts by winnowing, with column expressions only.
 
 Every run of ``gram`` characters has a polynomial rolling hash. A window slides over these hashes and
 chooses the smallest, the rightmost one on ties; the chosen hashes and their positions are the
@@ -8,8 +8,8 @@ stands around it, and the positions tell where.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ BITS = 32  # of a packed position and hash that belong to the hash: the last eig
 PLACE_BITS = 20  # for the position within a piece of a text
 PLACES = 1 << PLACE_BITS
 PIECE = 1 << 16  # windows of a text hashed at once; bounds the memory for very long texts
+ENTRIES = "array<struct<gram:bigint,end:int>>"
 
 
 def guarantee(gram: int = GRAM, window: int = WINDOW) -> int:
@@ -27,25 +28,77 @@ def guarantee(gram: int = GRAM, window: int = WINDOW) -> int:
     return gram + window - 1
 
 
-def _winnow_piece(codes: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place and hash of the chosen hashes of a non-empty piece, and the first window that chose each."""
-    known = np.pad(codes, (0, max(gram - len(codes), 0))).astype(np.int64)
-    size = 1
-    while size < gram:  # hashes of longer runs are put together from those of their halves
-        known = known[:-size] * pow(BASE, size, PRIME) + known[size:]
-        known -= known // PRIME * PRIME
-        size *= 2
-    # The smallest of these numbers has the smallest hash, and the last place on ties.
-    packed = known * PLACES - np.arange(len(known))
-    if len(packed) < window:
-        packed = packed.min(keepdims=True)
-    else:
-        size = 1
-        while size < window:
-            packed = np.minimum(packed[:-size], packed[size:])
-            size *= 2
-    first = np.flatnonzero(np.diff(packed, prepend=packed[0] - 1))
-    return -packed[first] % PLACES, (packed[first] + PLACES - 1) >> PLACE_BITS, first
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _gram_hashes(text: Column, gram: int) -> Column:
+    """``hash * PLACES - position`` for the rolling hash of every ``gram`` characters in a row.
+
+    The smallest of these numbers has the smallest hash, and the last position on ties. Hashes of longer
+    runs are put together from those of their halves. Nulls stand for runs that would pass the end.
+    """
+    def doubled(size: int) -> Callable[[Column], Column]:
+        factor = pow(BASE, size, PRIME)
+        return lambda known: F.zip_with(known, F.slice(known, F.lit(size + 1), F.size(known)),
+                                        lambda a, b: (a * factor + b) % PRIME)
+
+    known, size = F.transform(F.split(text, ""), lambda c: F.ascii(c).cast("long")), 1
+    while size < gram:
+        known, size = _let(known, doubled(size)), size * 2
+    return F.transform(known, lambda h, at: h * PLACES - at)
+
+
+def _place(packed: Column) -> Column:
+    return (-packed).bitwiseAND(F.lit(PLACES - 1))
+
+
+def _candidates(values: Column, count: Column, window: int) -> Column:
+    """The few of ``count`` values that may be the smallest of a window.
+
+    A window holds a whole block of half its length, which is the value's own or next to it, so a value
+    above the smallest ones of all three blocks is never chosen.
+    """
+    half = window // 2
+    bits = half.bit_length() - 1
+    lows = F.transform(F.sequence(F.lit(0), F.shiftright(count - 1, bits)), lambda b: _let(
+        b * half, lambda start: F.array_min(F.array(*(F.get(values, start + i) for i in range(half))))))
+    limits = _let(lows, lambda low: F.transform(low, lambda x, b: F.greatest(x, F.get(low, b - 1), F.get(low, b + 1))))
+    return _let(limits, lambda limit: F.filter(values, lambda x, at: x <= F.get(limit, F.shiftright(at, bits))))
+
+
+def _window_minima(values: Column, count: Column, window: int) -> Column:
+    """The distinct smallest values of every ``window`` of ``count`` values in a row, or of all if they are fewer."""
+    def chosen(few: Column) -> Column:
+        def room(x: Column, i: Column) -> Column:
+            # A smaller value within reach is among the next candidates, as each has a place of its own.
+            after, before = ([F.when(F.get(few, i + step) < x, _place(F.get(few, i + step))) for step in steps]
+                             for steps in (range(1, window), range(-1, -window, -1)))
+            return F.coalesce(*after, count) - F.coalesce(*before, F.lit(-1)) > F.least(count, F.lit(window))
+        return F.filter(few, room)
+
+    return _let(_candidates(values, count, window), chosen)
+
+
+def _winnow_piece(text: Column, offset: Column, gram: int, window: int) -> Column:
+    """``gram, end`` of the chosen hashes of a non-empty piece that starts at ``offset``."""
+    size = F.greatest(F.char_length(text), F.lit(gram))
+    chosen = _let(size - gram + 1, lambda count: _let(
+        _gram_hashes(F.rpad(text, size, "\0"), gram), lambda values: _window_minima(values, count, window)))
+
+    def entry(known: Column) -> Column:
+        def build(packed: Column, i: Column) -> Column:
+            before = F.get(known, i - 1)
+            # A smaller hash is chosen as it enters, a larger one when the one before has left.
+            first = F.when(i == 0, 0).when(packed < before, F.greatest(_place(packed) - window + 1, F.lit(0))) \
+                     .otherwise(_place(before) + 1)
+            where = (offset + _place(packed)).cast("long")
+            return F.struct((where * (1 << BITS) + F.shiftright(packed + PLACES - 1, PLACE_BITS)).alias("gram"),
+                            (offset + first + guarantee(gram, window)).cast("int").alias("end"))
+        return F.transform(known, build)
+
+    return _let(chosen, entry)
 
 
 def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
@@ -60,27 +113,25 @@ def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     for size in (gram, window):
         if size < 2 or size & size - 1:
             raise ValueError("gram and window must be powers of two, two at least")
-    reach, piece = guarantee(gram, window) - 1, PIECE
-
-    @F.arrow_udf("array<struct<gram: bigint, end: int>>")
-    def marks(texts: pa.Array) -> pa.Array:
-        grams, ends, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
-        for value in texts:
-            codes, last, many = np.frombuffer((value.as_py() or "").encode("utf-32-le"), np.uint32), -1, 0
-            for at in range(0, max(len(codes) - reach, min(len(codes), 1)), piece):
-                places, found, first = _winnow_piece(codes[at:at + piece + reach], gram, window)
-                packed = (places + at << BITS) + found
-                # The first window of a piece may choose what the last one of the piece before has chosen.
-                new = int(packed[0] == last)
-                grams.append(packed[new:])
-                ends.append(first[new:] + (at + reach + 1))
-                last, many = packed[-1], many + len(packed) - new
-            counts.append(many)
-        entries = pa.StructArray.from_arrays([pa.array(np.concatenate(grams)), pa.array(np.concatenate(ends), pa.int32())],
-                                             ["gram", "end"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), entries)
-
-    return marks(text)
+    body = F.coalesce(text, F.lit(""))
+    reach = guarantee(gram, window) - 1
+    pieces = F.sequence(F.lit(0), F.floor(F.greatest(F.char_length(body) - reach - 1, F.lit(0)) / PIECE).cast("int"))
+    found = F.flatten(F.transform(pieces, lambda i: _winnow_piece(
+        F.substring(body, i * PIECE + 1, F.lit(PIECE + reach)), i * PIECE, gram, window)))
+    # The first window of a piece may choose what the last one of the piece before has chosen.
+    joined = _let(found, lambda known: F.filter(
+        known, lambda e, i: (i == 0) | (e["gram"] != F.get(known, i - 1)["gram"])))
+    return F.when(F.char_length(body) > 0, joined.cast(ENTRIES)).otherwise(F.array().cast(ENTRIES))
+
+
+def compact(marks: Column) -> Column:
+    """A fingerprint as a struct of two arrays, which takes less than half the space of an array of structs."""
+    return _let(marks, lambda m: F.struct(m["gram"].alias("gram"), m["end"].alias("end")))
+
+
+def entries(marks: Column) -> Column:
+    """The array of ``gram, end`` that :func:`compact` was given."""
+    return F.arrays_zip(marks["gram"], marks["end"]).cast(ENTRIES)
 
 
 def positions(grams: Column) -> Column:
@@ -120,10 +171,10 @@ def spliced(text: Column, kept: Column, taken: Column, first: Column, second: Co
     seam = F.when(((taken > 0) | (kept <= reach)) & ((kept > 0) | (taken <= reach)), seam)
 
     def moved(entries: Column, by: Column) -> Column:
-        return F.transform(entries, lambda e: e["gram"] + by.cast("long") * (1 << BITS))
+        return _let(by.cast("long") * (1 << BITS), lambda by: F.transform(entries, lambda e: e["gram"] + by))
 
     def within(entries: Column, length: Column) -> Column:
-        return F.filter(entries, lambda e: e["end"] <= length)
+        return _let(length, lambda length: F.filter(entries, lambda e: e["end"] <= length))
 
     return F.array_distinct(F.concat(moved(within(first, kept), F.lit(0)), moved(winnow(seam, gram, window), start),
                                      moved(within(second, taken), kept)))
